@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delaylens.operators import joins, reports
+from delaylens.operators import breakdowns, exploration, joins, reports
 from delaylens.sources.tables import read_table
 
 
@@ -63,3 +63,88 @@ def prediction_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
     sh, su, r = _tables(spark, tables_dir, "shipments", "suppliers", "routes")
     return joins.enrich_shipments(sh, su, r)
+
+
+def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sh, su, r = _tables(spark, tables_dir, "shipments", "suppliers", "routes")
+    return joins.enrich_shipments(sh, su, r)
+
+
+# --- exploratory reports of the modelling script ---------------------------------------
+
+def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sh, su, r = _tables(spark, tables_dir, "shipments", "suppliers", "routes")
+    return exploration.load_summary(sh, su, r, joins.enrich_shipments(sh, su, r))
+
+
+def mode_delay_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exploration.mode_delay_rates(_enriched(spark, tables_dir))
+
+
+def worst_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exploration.worst_suppliers(_enriched(spark, tables_dir))
+
+
+def supplier_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exploration.supplier_risk(_enriched(spark, tables_dir))
+
+
+def risk_factor_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exploration.risk_factor_lift(_enriched(spark, tables_dir))
+
+
+def monthly_delay_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exploration.monthly_delay_rates(_enriched(spark, tables_dir))
+
+
+def worst_suppliers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exploration.worst_suppliers_by_country(_enriched(spark, tables_dir))
+
+
+def risk_factor_lift_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exploration.risk_factor_lift_by_mode(_enriched(spark, tables_dir))
+
+
+# --- further breakdowns ----------------------------------------------------------------
+
+def supplier_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (sh,) = _tables(spark, tables_dir, "shipments")
+    return breakdowns.supplier_monthly_trend(sh)
+
+
+def mode_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (sh,) = _tables(spark, tables_dir, "shipments")
+    return breakdowns.mode_monthly_trend(sh)
+
+
+def country_tier_delay_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.country_tier_delay_rates(_enriched(spark, tables_dir))
+
+
+def category_mode_delay_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (sh,) = _tables(spark, tables_dir, "shipments")
+    return breakdowns.category_mode_delay_rates(sh)
+
+
+def factor_combination_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (sh,) = _tables(spark, tables_dir, "shipments")
+    return breakdowns.factor_combination_rates(sh)
+
+
+def holding_cost_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (sh,) = _tables(spark, tables_dir, "shipments")
+    return breakdowns.holding_cost_by_supplier(sh)
+
+
+def value_at_risk_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (sh,) = _tables(spark, tables_dir, "shipments")
+    return breakdowns.value_at_risk_by_month(sh)
+
+
+def delay_days_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (sh,) = _tables(spark, tables_dir, "shipments")
+    return breakdowns.delay_days_histogram(sh)
+
+
+def reliability_band_delay_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.reliability_band_delay_rates(_enriched(spark, tables_dir))
