@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delaylens.operators import breakdowns, exploration, joins, reports
+from delaylens.operators import breakdowns, exploration, joins, quality, reports, sketches
+from delaylens.session import run_dir
+from delaylens.sources import loading
 from delaylens.sources.tables import read_table
 
 
@@ -148,3 +150,67 @@ def delay_days_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reliability_band_delay_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.reliability_band_delay_rates(_enriched(spark, tables_dir))
+
+
+# --- data quality and validated loads ----------------------------------------------------
+
+def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sh, su, r = _tables(spark, tables_dir, "shipments", "suppliers", "routes")
+    return quality.constraint_violations(sh, su, r)
+
+
+def orphan_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sh, su, r = _tables(spark, tables_dir, "shipments", "suppliers", "routes")
+    return quality.orphan_shipments(sh, su, r)
+
+
+def duplicate_shipment_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (sh,) = _tables(spark, tables_dir, "shipments")
+    return quality.duplicate_shipment_ids(sh)
+
+
+def mode_mismatch_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sh, r = _tables(spark, tables_dir, "shipments", "routes")
+    return quality.mode_mismatch_shipments(sh, r)
+
+
+def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ["shipments", "suppliers", "routes", "pending_shipments"]
+    return quality.column_null_profile(dict(zip(names, _tables(spark, tables_dir, *names))))
+
+
+def load_shipment_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes typed accepted tables and a quarantine under a fresh run folder; returns the
+    accepted shipments."""
+    return loading.load_shipment_tables(spark, tables_dir, run_dir(spark, "load_shipment_tables")).accepted
+
+
+def load_pending_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loading.load_pending_shipments(spark, tables_dir, run_dir(spark, "load_pending_shipments")).accepted
+
+
+# --- approximate statistics --------------------------------------------------------------
+
+def approx_delay_quantiles_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (sh,) = _tables(spark, tables_dir, "shipments")
+    return sketches.delay_quantiles(sh, "transport_mode")
+
+
+def approx_delay_quantiles_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (sh,) = _tables(spark, tables_dir, "shipments")
+    return sketches.delay_quantiles(sh, "route_id")
+
+
+def approx_delay_quantiles_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (sh,) = _tables(spark, tables_dir, "shipments")
+    return sketches.delay_quantiles(sh, "supplier_id")
+
+
+def approx_distinct_suppliers_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (sh,) = _tables(spark, tables_dir, "shipments")
+    return sketches.approx_distinct_suppliers_by_route(sh)
+
+
+def approx_distinct_shipments_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (sh,) = _tables(spark, tables_dir, "shipments")
+    return sketches.approx_distinct_shipments_by_supplier(sh)
