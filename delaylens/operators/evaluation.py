@@ -19,8 +19,8 @@ LABEL, SCORE, PRED = "is_delayed", "delay_probability", "predicted_delay"
 SCORE_BUCKETS = 4096
 
 
-def _per_score(scored: DataFrame, label: str, score: str) -> DataFrame:
-    return scored.groupBy(F.col(score).alias("_s")).agg(
+def _per_score(scored: DataFrame, label: str, score: str, keys: list[str] | None = None) -> DataFrame:
+    return scored.groupBy(*(keys or []), F.col(score).alias("_s")).agg(
         F.count(F.when(F.col(label) == 1, 1)).alias("_pos"),
         F.count(F.when(F.col(label) == 0, 1)).alias("_neg"),
     )
@@ -31,16 +31,17 @@ def _bucket(descending: bool):
     return -b if descending else b
 
 
-def roc_auc(scored: DataFrame, label: str = LABEL, score: str = SCORE) -> DataFrame:
-    """One row ``auc``: probability that a random positive outscores a random negative,
-    ties counting one half; null when a class is missing."""
-    per = _per_score(scored, label, score).withColumn("_b", _bucket(False))
-    pre = prefix_sums(per, "_b", [F.col("_s")], ["_neg"])
+def roc_auc(scored: DataFrame, label: str = LABEL, score: str = SCORE, keys: list[str] | None = None) -> DataFrame:
+    """One row ``auc`` per ``keys`` group (one row overall without keys): probability that a
+    random positive outscores a random negative, ties counting one half; null when a class
+    is missing."""
+    keys = keys or []
+    per = _per_score(scored, label, score, keys).withColumn("_b", _bucket(False))
+    pre = prefix_sums(per, "_b", [F.col("_s")], ["_neg"], keys)
     wins = F.col("_pos").cast("decimal(38,0)") * (F.col("_neg_before") * 2 + F.col("_neg")).cast("decimal(38,0)")
-    agg = pre.agg(
-        F.sum(wins).alias("_w2"), F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n")
-    )
-    return agg.select(
+    aggs = [F.sum(wins).alias("_w2"), F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n")]
+    agg = pre.groupBy(*keys).agg(*aggs) if keys else pre.agg(*aggs)
+    return agg.select(*keys,
         F.when((F.col("_p") > 0) & (F.col("_n") > 0),
                F.col("_w2").cast("double") / (F.lit(2.0) * F.col("_p") * F.col("_n"))).alias("auc")
     )

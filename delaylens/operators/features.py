@@ -33,10 +33,13 @@ MIN_WEIGHT_KG = 0.1
 
 
 def category_encoder() -> Pipeline:
-    """Four indexers coding values 0..k-1 in sorted order; null and unseen values get k."""
+    """One indexer over the four columns, coding values 0..k-1 in sorted order; null and
+    unseen values get k. All four vocabularies are fitted in a single pass."""
     return Pipeline(stages=[
-        StringIndexer(inputCol=src, outputCol=f"_{code}", stringOrderType="alphabetAsc", handleInvalid="keep")
-        for code, src in CATEGORY_CODES.items()
+        StringIndexer(
+            inputCols=list(CATEGORY_CODES.values()), outputCols=[f"_{c}" for c in CATEGORY_CODES],
+            stringOrderType="alphabetAsc", handleInvalid="keep",
+        )
     ])
 
 

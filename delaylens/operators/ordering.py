@@ -15,20 +15,24 @@ from pyspark.sql import functions as F
 from delaylens.operators.joins import broadcast_if_small
 
 
-def prefix_sums(df: DataFrame, bucket: str, order: list[Column], sums: list[str]) -> DataFrame:
-    """Add ``<c>_before`` for each column in ``sums``: the total of ``c`` over all rows that
-    come earlier in the order (bucket ascending, then ``order`` inside the bucket).
+def prefix_sums(df: DataFrame, bucket: str, order: list[Column], sums: list[str],
+                keys: list[str] | None = None) -> DataFrame:
+    """Add ``<c>_before`` for each column in ``sums``: the total of ``c`` over all rows of
+    the same ``keys`` group that come earlier in the order (bucket ascending, then
+    ``order`` inside the bucket).
 
     ``bucket`` must be monotone in the order: every row of a lower bucket comes earlier.
     """
-    inner = Window.partitionBy(bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    keys = keys or []
+    inner = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = df.withColumns({f"_{c}_local": F.coalesce(F.sum(c).over(inner), F.lit(0)) for c in sums})
-    totals = df.groupBy(bucket).agg(*[F.sum(c).alias(f"_{c}_bucket") for c in sums])
-    across = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy(*keys, bucket).agg(*[F.sum(c).alias(f"_{c}_bucket") for c in sums])
+    across = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        bucket, *[F.coalesce(F.sum(f"_{c}_bucket").over(across), F.lit(0)).alias(f"_{c}_offset") for c in sums]
+        *keys, bucket,
+        *[F.coalesce(F.sum(f"_{c}_bucket").over(across), F.lit(0)).alias(f"_{c}_offset") for c in sums],
     )
-    joined = local.join(broadcast_if_small(offsets), bucket)
+    joined = local.join(broadcast_if_small(offsets), [*keys, bucket])
     return joined.withColumns(
         {f"{c}_before": F.col(f"_{c}_offset") + F.col(f"_{c}_local") for c in sums}
     ).drop(*[f"_{c}_local" for c in sums], *[f"_{c}_offset" for c in sums])

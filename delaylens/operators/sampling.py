@@ -36,9 +36,10 @@ def largest_remainder_quota(class_counts: dict, total_test: int) -> dict:
     return base
 
 
-def ranked_within_label(rows: DataFrame, seed: int, label: str = "label") -> tuple[DataFrame, dict]:
+def ranked_within_label(rows: DataFrame, seed: int, label: str = "label",
+                        keep_hash: bool = False) -> tuple[DataFrame, dict]:
     """Rows with ``_rank`` (1-based position within their label in seeded hash order) and
-    the per-label row counts."""
+    the per-label row counts. With ``keep_hash`` the order columns ``_h1, _h2`` stay."""
     content = [F.col(c) for c in rows.columns]
     h1 = F.xxhash64(F.lit(seed), *content)
     h2 = F.xxhash64(F.lit(seed + 1), *content)
@@ -55,7 +56,8 @@ def ranked_within_label(rows: DataFrame, seed: int, label: str = "label") -> tup
     label_offset = _label_offsets(counts, label)
     ranked = ranked.join(broadcast_if_small(label_offset), label)
     ranked = ranked.withColumn("_rank", F.col("_one_before") - F.col("_label_offset") + 1)
-    return ranked.drop("_h1", "_h2", "_bucket", "_one", "_lb", "_one_before", "_label_offset"), counts
+    dropped = ["_bucket", "_one", "_lb", "_one_before", "_label_offset"] + ([] if keep_hash else ["_h1", "_h2"])
+    return ranked.drop(*dropped), counts
 
 
 def _label_offsets(counts: dict, label: str) -> DataFrame:
@@ -68,17 +70,18 @@ def _label_offsets(counts: dict, label: str) -> DataFrame:
     return spark.createDataFrame(rows, f"{label} int, _label_offset long")
 
 
-def stratified_split(rows: DataFrame, test_size: float = 0.2, seed: int = 42, label: str = "label") -> DataFrame:
+def stratified_split(rows: DataFrame, test_size: float = 0.2, seed: int = 42, label: str = "label",
+                     folds: int = 5, keep_hash: bool = False) -> DataFrame:
     """``rows`` with ``is_test`` and ``fold``: exactly ceil(test_size * n) test rows shared
-    between classes by largest remainder, and training rows dealt round-robin to five
+    between classes by largest remainder, and training rows dealt round-robin to ``folds``
     stratified folds (``fold`` null on test rows)."""
-    ranked, counts = ranked_within_label(rows, seed, label)
+    ranked, counts = ranked_within_label(rows, seed, label, keep_hash)
     total_test = math.ceil(test_size * sum(counts.values()) - 1e-9)
     quota = largest_remainder_quota(counts, total_test)
     spark_quota = _quota_frame(quota, label)
     out = ranked.join(broadcast_if_small(spark_quota), label)
     is_test = F.col("_rank") <= F.col("_quota")
-    fold = F.when(~is_test, F.pmod(F.col("_rank") - F.col("_quota") - 1, F.lit(5)).cast("int"))
+    fold = F.when(~is_test, F.pmod(F.col("_rank") - F.col("_quota") - 1, F.lit(folds)).cast("int"))
     return out.withColumns({"is_test": is_test, "fold": fold}).drop("_rank", "_quota")
 
 

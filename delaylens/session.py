@@ -17,17 +17,25 @@ def shared_dir(spark: SparkSession) -> str:
     When the session has none (a local test session), a private folder is created and
     registered so that checkpoints and written tables still have a home.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_FALLBACK.get(spark.sparkContext.applicationId)
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
         path = tempfile.mkdtemp(prefix="delaylens-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        _LOCAL_FALLBACK[spark.sparkContext.applicationId] = path
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path.rstrip("/") + "/rdd-checkpoints")
     return path.rstrip("/")
 
 
+# Private folders of local sessions started without spark.checkpoint.dir, per application.
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+# Optional session setting that separates model artifacts of otherwise identical runs,
+# for example to time a cold run.
+MODEL_TAG_CONF = "spark.delaylens.modelTag"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared folder."""
     stamp = time.strftime("%Y%m%d-%H%M%S")
