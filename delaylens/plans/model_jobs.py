@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from delaylens.functions.expressions import risk_band
-from delaylens.operators import exploration, features, joins, models, risk, sampling
+from delaylens.operators import exploration, features, joins, models, risk, sampling, scoring
 from delaylens.plans.modelling import model_run
 from delaylens.session import run_dir
 from delaylens.sources import exports
@@ -171,23 +170,7 @@ def pending_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = model_run(spark, tables_dir)
     pending = read_table(spark, tables_dir, "pending_shipments")
     su, r = read_table(spark, tables_dir, "suppliers"), read_table(spark, tables_dir, "routes")
-    return score_open_shipments(pending, su, r, run.encoder, run.scaler, run.best_model())
-
-
-def score_open_shipments(pending: DataFrame, suppliers: DataFrame, routes: DataFrame, encoder, scaler,
-                         model) -> DataFrame:
-    """Score open shipments with a fitted model and the training vocabularies."""
-    for c in ("actual_days", "delay_days", "is_delayed"):
-        pending = pending.withColumn(c, F.lit(None).cast("int"))
-    enriched = joins.enrich_shipments(pending, suppliers, routes)
-    keep = {f"_k_{c}": F.col(c) for c in ("shipment_id", "supplier_id", "route_id", "order_date")}
-    feats = features.feature_columns(enriched.withColumns(keep), encoder)
-    feats = feats.select(*keep, F.array(*features.FEATURES).alias("features"))
-    scored = models.score(model, models.assemble(feats, scaler))
-    return scored.select(
-        *[F.col(k).alias(k[3:]) for k in keep], "delay_probability", "predicted_delay",
-        risk_band(F.col("delay_probability")).alias("risk_level"),
-    )
+    return scoring.score_open_shipments(pending, su, r, run.encoder, run.scaler, run.best_model())
 
 
 def score_pending_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
