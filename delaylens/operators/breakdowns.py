@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylens.functions.expressions import delay_rate_pct_exact, half_up_ratio, month_label
+from delaylens.operators.exploration import supplier_rollup
 from delaylens.operators.reports import rolling_mean_rate
 from delaylens.sources.tables import RISK_FLAGS
 
@@ -75,13 +76,14 @@ MODE_MONTHLY_TREND_SQL = SUPPLIER_MONTHLY_TREND_SQL.replace(
 ).replace("supplier_id", "transport_mode").replace("ORDER BY transport_mode, month", "ORDER BY transport_mode NULLS LAST, month")
 
 
-def country_tier_delay_rates(enriched: DataFrame) -> DataFrame:
+def country_tier_delay_rates(shipments: DataFrame, suppliers: DataFrame, routes: DataFrame) -> DataFrame:
     """Per supplier (country, tier) of the joined rows, nulls as groups: rows, delays, exact
-    delay percent and order value of late rows."""
-    g = enriched.groupBy("country", "tier").agg(
-        F.count(F.lit(1)).alias("total_shipments"),
-        F.sum("is_delayed").alias("delayed"),
-        F.sum(F.when(F.col("is_delayed") == 1, F.col("order_value"))).alias("value_at_risk"),
+    delay percent and order value of late rows. Shipments are summed per supplier first."""
+    g = supplier_rollup(shipments, suppliers, routes, ["country", "tier"]).select(
+        "country", "tier",
+        F.col("_rows").cast("bigint").alias("total_shipments"),
+        F.col("_late").cast("bigint").alias("delayed"),
+        F.col("_late_value").alias("value_at_risk"),
     )
     return g.select(
         "country", "tier", "total_shipments", "delayed",
@@ -231,9 +233,10 @@ FROM g ORDER BY delay_days NULLS LAST
 """
 
 
-def reliability_band_delay_rates(enriched: DataFrame) -> DataFrame:
+def reliability_band_delay_rates(shipments: DataFrame, suppliers: DataFrame, routes: DataFrame) -> DataFrame:
     """Per band of supplier reliability ('0.40-0.49' style, null scores one null band):
-    distinct suppliers, rows, delays and exact delay percent of the joined rows."""
+    distinct suppliers, rows, delays and exact delay percent of the joined rows.
+    Shipments are summed per supplier first; bands are formed on supplier rows."""
     lo = F.floor(F.col("reliability_score") * 10) / 10
     band = F.when(
         F.col("reliability_score").isNotNull(),
@@ -242,10 +245,11 @@ def reliability_band_delay_rates(enriched: DataFrame) -> DataFrame:
             (lo + F.lit(0.09)).cast("decimal(4,2)").cast("string"),
         ),
     )
-    g = enriched.groupBy(band.alias("band")).agg(
-        F.countDistinct("supplier_id").alias("suppliers"),
-        F.count(F.lit(1)).alias("total_shipments"),
-        F.sum("is_delayed").alias("delayed"),
+    banded = suppliers.select("supplier_id", band.alias("band"))
+    g = supplier_rollup(shipments, banded, routes, ["band"]).select(
+        "band", F.col("_suppliers").alias("suppliers"),
+        F.col("_rows").cast("bigint").alias("total_shipments"),
+        F.col("_late").cast("bigint").alias("delayed"),
     )
     return g.select(
         "band", "suppliers", "total_shipments", "delayed",

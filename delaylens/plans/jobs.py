@@ -84,11 +84,13 @@ def mode_delay_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def worst_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exploration.worst_suppliers(_enriched(spark, tables_dir))
+    sh, su, r = _tables(spark, tables_dir, "shipments", "suppliers", "routes")
+    return exploration.worst_suppliers(sh, su, r)
 
 
 def supplier_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exploration.supplier_risk(_enriched(spark, tables_dir))
+    sh, su, r = _tables(spark, tables_dir, "shipments", "suppliers", "routes")
+    return exploration.supplier_risk(sh, su, r)
 
 
 def risk_factor_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +102,8 @@ def monthly_delay_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def worst_suppliers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exploration.worst_suppliers_by_country(_enriched(spark, tables_dir))
+    sh, su, r = _tables(spark, tables_dir, "shipments", "suppliers", "routes")
+    return exploration.worst_suppliers_by_country(sh, su, r)
 
 
 def risk_factor_lift_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +123,8 @@ def mode_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_tier_delay_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return breakdowns.country_tier_delay_rates(_enriched(spark, tables_dir))
+    sh, su, r = _tables(spark, tables_dir, "shipments", "suppliers", "routes")
+    return breakdowns.country_tier_delay_rates(sh, su, r)
 
 
 def category_mode_delay_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +153,8 @@ def delay_days_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reliability_band_delay_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return breakdowns.reliability_band_delay_rates(_enriched(spark, tables_dir))
+    sh, su, r = _tables(spark, tables_dir, "shipments", "suppliers", "routes")
+    return breakdowns.reliability_band_delay_rates(sh, su, r)
 
 
 # --- data quality and validated loads ----------------------------------------------------

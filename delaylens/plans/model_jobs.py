@@ -138,7 +138,8 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- exports ---------------------------------------------------------------------------------
 
 def export_supplier_risk_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = exports.export_csv(exploration.supplier_risk(_enriched(spark, tables_dir)),
+    sh, su, r = (read_table(spark, tables_dir, t) for t in ("shipments", "suppliers", "routes"))
+    path = exports.export_csv(exploration.supplier_risk(sh, su, r),
                               f"{run_dir(spark, 'exports')}/supplier_risk")
     return exports.read_csv_export(spark, path, exports.SUPPLIER_RISK_SCHEMA)
 
@@ -157,9 +158,9 @@ def delay_prediction_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     run.compare().write.mode("overwrite").parquet(f"{out}/model_comparison")
     scores = risk.shipment_risk_scores(run.scored_test())
     exports.export_csv(scores, f"{out}/shipment_risk_scores")
-    enriched = _enriched(spark, tables_dir)
-    exports.export_csv(exploration.supplier_risk(enriched), f"{out}/supplier_risk")
-    exports.export_csv(exploration.monthly_delay_rates(enriched), f"{out}/monthly_delay_rates")
+    sh, su, r = (read_table(spark, tables_dir, t) for t in ("shipments", "suppliers", "routes"))
+    exports.export_csv(exploration.supplier_risk(sh, su, r), f"{out}/supplier_risk")
+    exports.export_csv(exploration.monthly_delay_rates(joins.enrich_shipments(sh, su, r)), f"{out}/monthly_delay_rates")
     return exports.read_csv_export(spark, f"{out}/shipment_risk_scores", exports.RISK_SCORES_SCHEMA)
 
 

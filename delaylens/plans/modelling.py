@@ -38,6 +38,16 @@ MODEL_CLASSES = {
 }
 MARKER = "_DELAYLENS_COMPLETE"
 
+# Models, vocabularies and scaler statistics already read in this process, by path. They
+# are small driver-side artifacts; reading a 200-tree forest back costs seconds.
+_LOADED: dict[str, object] = {}
+
+
+def _cached(path: str, load):
+    if path not in _LOADED:
+        _LOADED[path] = load(path)
+    return _LOADED[path]
+
 
 def _file_signature(spark: SparkSession, path: str) -> list:
     jvm = spark.sparkContext._jvm
@@ -118,13 +128,16 @@ class ModelRun:
     @property
     def encoder(self) -> PipelineModel:
         self.prepare()
-        return PipelineModel.load(f"{self.root}/encoder")
+        return _cached(f"{self.root}/encoder", PipelineModel.load)
 
     @property
     def scaler(self) -> dict:
         self.prepare()
-        rows = self.spark.read.parquet(f"{self.root}/scaler").collect()
-        return {r.feature: (r.mean, r.scale) for r in rows}
+
+        def load(path):
+            return {r.feature: (r.mean, r.scale) for r in self.spark.read.parquet(path).collect()}
+
+        return _cached(f"{self.root}/scaler", load)
 
     def scaler_table(self) -> DataFrame:
         self.prepare()
@@ -162,15 +175,18 @@ class ModelRun:
 
     def model(self, name: str):
         self.fit_all()
-        return MODEL_CLASSES[name].load(f"{self.root}/models/{name}")
+        return _cached(f"{self.root}/models/{name}", MODEL_CLASSES[name].load)
 
     def holdout_auc(self) -> DataFrame:
         self.fit_all()
         return self.spark.read.parquet(f"{self.root}/holdout_auc")
 
     def best_name(self) -> str:
-        metrics = self.holdout_auc().withColumn("cv_auc", F.lit(None).cast("double"))
-        return models.pick_best(metrics).where("is_best").first().model
+        def load(path):
+            metrics = self.holdout_auc().withColumn("cv_auc", F.lit(None).cast("double"))
+            return models.pick_best(metrics).where("is_best").first().model
+
+        return _cached(f"{self.root}/holdout_auc#best", load)
 
     def best_model(self):
         return self.model(self.best_name())
