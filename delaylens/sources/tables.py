@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUPPLIERS = (
     "supplier_id bigint, supplier_name string, country string, "
@@ -77,16 +78,26 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a headered CSV file or folder of ``table`` with its declared schema.
 
     Parsing fails on a malformed row instead of silently nulling it, and the header must
-    name the declared columns.
+    name the declared columns. White space is kept; an empty field is null and a quoted
+    empty field is the empty string.
     """
-    return (
+    df = (
         spark.read.schema(SCHEMAS[table])
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
         .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", _EMPTY_MARK)
         .csv(path)
     )
+    text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return df.withColumns({c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)) for c in text})
+
+
+# Stand-in for a quoted empty field while parsing, told apart from an unquoted (null) one.
+_EMPTY_MARK = "\u0000"
 
 
 def load_tables(spark: SparkSession, tables_dir: str, *tables: str) -> list[DataFrame]:
