@@ -273,3 +273,58 @@ SELECT band, CAST(COUNT(DISTINCT supplier_id) AS BIGINT) AS suppliers, CAST(COUN
        CAST((2000 * SUM(is_delayed) + COUNT(*)) // (2 * COUNT(*)) / 10.0 AS DOUBLE) AS delay_rate_pct
 FROM b GROUP BY band ORDER BY band NULLS LAST
 """
+
+
+def supplier_delay_drift(shipments: DataFrame, months: int = 3) -> DataFrame:
+    """Per supplier: delay rate over the last ``months`` calendar months of the data and
+    over the ``months`` before, and the change in points, to rank suppliers that are
+    slipping.
+
+    The windows end at the latest order month in the table. Rates are exact and rounded
+    half away from zero; the change is taken on the exact rates. Suppliers with no rows in
+    either window are absent; a side without rows has null rate and change.
+    """
+    idx = F.year("order_date") * 12 + F.month("order_date") - 1
+    dated = shipments.where(F.col("supplier_id").isNotNull() & F.col("order_date").isNotNull()).withColumn("_m", idx)
+    latest = dated.agg(F.max("_m").alias("_last"))
+    recent = F.col("_m") > F.col("_last") - months
+    prior = (F.col("_m") <= F.col("_last") - months) & (F.col("_m") > F.col("_last") - 2 * months)
+    windowed = dated.crossJoin(F.broadcast(latest)).where(F.col("_m") > F.col("_last") - 2 * months)
+    g = windowed.groupBy("supplier_id").agg(
+        F.count(F.when(recent, 1)).alias("recent_shipments"),
+        F.sum(F.when(recent, F.col("is_delayed"))).alias("recent_delayed"),
+        F.count(F.when(prior, 1)).alias("prior_shipments"),
+        F.sum(F.when(prior, F.col("is_delayed"))).alias("prior_delayed"),
+    )
+    diff_num = (F.col("recent_delayed") * F.col("prior_shipments") - F.col("prior_delayed") * F.col("recent_shipments"))
+    diff_den = F.col("recent_shipments") * F.col("prior_shipments")
+    return g.select(
+        "supplier_id", "recent_shipments", "recent_delayed",
+        delay_rate_pct_exact("recent_delayed", "recent_shipments").alias("recent_delay_rate_pct"),
+        "prior_shipments", "prior_delayed",
+        delay_rate_pct_exact("prior_delayed", "prior_shipments").alias("prior_delay_rate_pct"),
+        half_up_ratio(diff_num, diff_den, digits=1, scale=100).alias("drift_pp"),
+    ).orderBy(F.col("drift_pp").desc_nulls_last(), "supplier_id")
+
+
+SUPPLIER_DELAY_DRIFT_SQL = """
+WITH d AS (
+  SELECT *, year(order_date) * 12 + month(order_date) - 1 AS m FROM shipments
+  WHERE supplier_id IS NOT NULL AND order_date IS NOT NULL
+), l AS (SELECT max(m) AS last FROM d),
+g AS (
+  SELECT supplier_id,
+         COUNT(CASE WHEN m > last - 3 THEN 1 END) AS rn, SUM(CASE WHEN m > last - 3 THEN is_delayed END) AS rd,
+         COUNT(CASE WHEN m <= last - 3 AND m > last - 6 THEN 1 END) AS pn,
+         SUM(CASE WHEN m <= last - 3 AND m > last - 6 THEN is_delayed END) AS pd
+  FROM d, l WHERE m > last - 6 GROUP BY supplier_id
+)
+SELECT supplier_id, CAST(rn AS BIGINT) AS recent_shipments, CAST(rd AS BIGINT) AS recent_delayed,
+       CAST(CASE WHEN rn > 0 THEN (2000 * rd + rn) // (2 * rn) / 10.0 END AS DOUBLE) AS recent_delay_rate_pct,
+       CAST(pn AS BIGINT) AS prior_shipments, CAST(pd AS BIGINT) AS prior_delayed,
+       CAST(CASE WHEN pn > 0 THEN (2000 * pd + pn) // (2 * pn) / 10.0 END AS DOUBLE) AS prior_delay_rate_pct,
+       CAST(CASE WHEN rn > 0 AND pn > 0 THEN
+         sign(rd * pn - pd * rn) * ((2000 * abs(CAST(rd AS HUGEINT) * pn - CAST(pd AS HUGEINT) * rn) + rn * pn)
+         // (2 * rn * pn)) / 10.0 END AS DOUBLE) AS drift_pp
+FROM g ORDER BY drift_pp DESC NULLS LAST, supplier_id
+"""

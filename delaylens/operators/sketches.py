@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaylens.operators.joins import broadcast_if_small
+
 # Quantile summaries keep rank error below 1/QUANTILE_ACCURACY of the group size.
 QUANTILE_ACCURACY = 1000
 # Relative standard deviation of the HyperLogLog++ distinct counts.
@@ -52,3 +54,25 @@ def approx_distinct_suppliers_by_route(shipments: DataFrame) -> DataFrame:
 def approx_distinct_shipments_by_supplier(shipments: DataFrame) -> DataFrame:
     """Per supplier: exact rows and approximate distinct shipment ids, to size re-sends."""
     return approx_distinct_by(shipments, "supplier_id", "shipment_id", "rows", "approx_shipments")
+
+
+def route_overrun_quantiles(shipments: DataFrame, routes: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per route row (route_id, scheduled avg_days): shipments with a known overrun and the
+    approximate 50th, 90th and 99th percentile of actual_days minus avg_days, to set
+    transit promises per lane. A route listed twice with different schedules gives two
+    rows. Quantile summaries merge per partition, so a busy lane is never gathered whole."""
+    rt = routes.where(F.col("route_id").isNotNull()).select("route_id", "avg_days").distinct()
+    joined = shipments.select("route_id", "actual_days").join(broadcast_if_small(rt), "route_id")
+    over = joined.where(F.col("actual_days").isNotNull() & F.col("avg_days").isNotNull()).withColumn(
+        "overrun", F.col("actual_days") - F.col("avg_days")
+    )
+    g = over.groupBy("route_id", "avg_days").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.percentile_approx("overrun", [0.5, 0.9, 0.99], accuracy).alias("_q"),
+    )
+    return g.select(
+        "route_id", "avg_days", "shipments",
+        F.col("_q")[0].cast("int").alias("p50_overrun_days"),
+        F.col("_q")[1].cast("int").alias("p90_overrun_days"),
+        F.col("_q")[2].cast("int").alias("p99_overrun_days"),
+    ).orderBy("route_id", "avg_days")

@@ -219,3 +219,15 @@ def approx_distinct_suppliers_by_route(spark: SparkSession, tables_dir: str) ->
 def approx_distinct_shipments_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
     (sh,) = _tables(spark, tables_dir, "shipments")
     return sketches.approx_distinct_shipments_by_supplier(sh)
+
+
+# --- further domain queries --------------------------------------------------------------
+
+def supplier_delay_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (sh,) = _tables(spark, tables_dir, "shipments")
+    return breakdowns.supplier_delay_drift(sh)
+
+
+def route_overrun_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sh, r = _tables(spark, tables_dir, "shipments", "routes")
+    return sketches.route_overrun_quantiles(sh, r)

@@ -34,3 +34,9 @@ CASES = [
 def test_matches_sql(spark, request, job, sql, ordered, which):
     tables_dir = request.getfixturevalue(which)
     assert_same(job(spark, tables_dir), duck(tables_dir), sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_supplier_delay_drift_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(jobs.supplier_delay_drift(spark, d), duck(d), breakdowns.SUPPLIER_DELAY_DRIFT_SQL, ordered=True)

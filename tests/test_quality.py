@@ -95,3 +95,23 @@ def test_distinct_within_five_percent(spark, odd_dir, job, key, counted, rows_co
         n, d = exact[r[key]]
         assert r[rows_col] == n
         assert abs(r[approx_col] - d) <= 0.05 * d
+
+
+def test_route_overrun_quantiles_within_rank_error(spark, odd_dir):
+    values = {}
+    for rid, avg, v in duck(odd_dir).sql(
+        "SELECT r.route_id, r.avg_days, sh.actual_days - r.avg_days FROM shipments sh "
+        "JOIN (SELECT DISTINCT route_id, avg_days FROM routes WHERE route_id IS NOT NULL) r ON sh.route_id = r.route_id "
+        "WHERE sh.actual_days IS NOT NULL AND r.avg_days IS NOT NULL"
+    ).fetchall():
+        values.setdefault((rid, avg), []).append(v)
+    rows = jobs.route_overrun_quantiles(spark, odd_dir).collect()
+    assert len(rows) == len(values)
+    for r in rows:
+        vals = sorted(values[(r.route_id, r.avg_days)])
+        n = len(vals)
+        assert r.shipments == n
+        for q, v in ((0.5, r.p50_overrun_days), (0.9, r.p90_overrun_days), (0.99, r.p99_overrun_days)):
+            assert v in vals
+            assert sum(x <= v for x in vals) >= math.ceil((q - 0.01) * n)
+            assert sum(x >= v for x in vals) >= math.ceil((1 - q - 0.01) * n)
