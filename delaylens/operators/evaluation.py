@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylens.operators.joins import broadcast_if_small
 from delaylens.operators.ordering import next_values, prefix_sums
 
 LABEL, SCORE, PRED = "is_delayed", "delay_probability", "predicted_delay"

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from delaylens.operators.evaluation import roc_auc
 from delaylens.operators.features import FEATURES
-from delaylens.operators.joins import broadcast_if_small
 from delaylens.operators.sampling import class_weights
 
 MODEL_NAMES = ["random_forest", "gradient_boosting", "logistic_regression"]
@@ -41,6 +40,9 @@ class ModelSettings:
     logistic_tol: float = 1e-10
     folds: int = 5
     parallel_fits: int = 8
+    # Modelling-table rows per partition: fits of small tables are bound by job scheduling,
+    # so fewer, larger partitions finish sooner; large tables still spread over the cluster.
+    rows_per_partition: int = 250_000
     extra: dict = field(default_factory=dict)
 
 
@@ -57,9 +59,17 @@ def assemble(df: DataFrame, scaler: dict | None = None) -> DataFrame:
 
 
 def with_weights(train: DataFrame, label: str = "label") -> DataFrame:
-    """Training rows with the balanced class weight of their label."""
+    """Training rows with the balanced class weight of their label (one weight row per
+    class, so the weights are broadcast)."""
     w = class_weights(train, label).select(label, "weight")
-    return train.join(broadcast_if_small(w), label)
+    return train.join(F.broadcast(w), label)
+
+
+def spread(train: DataFrame, partitions: int) -> DataFrame:
+    """``train`` hash-partitioned on its content hash and sorted inside partitions, so a
+    compute-heavy fit uses many tasks and still sees the same rows in the same order on
+    every run."""
+    return train.repartition(partitions, "_h1").sortWithinPartitions("_h1", "_h2")
 
 
 def fit(name: str, train: DataFrame, settings: ModelSettings):
@@ -71,7 +81,8 @@ def fit(name: str, train: DataFrame, settings: ModelSettings):
             maxDepth=s.forest_depth, featureSubsetStrategy=str(s.forest_candidates), impurity="gini",
             bootstrap=True, subsamplingRate=1.0, seed=s.seed,
         )
-        return est.fit(with_weights(train))
+        parts = max(train.sparkSession.sparkContext.defaultParallelism, train.rdd.getNumPartitions())
+        return est.fit(spread(with_weights(train), parts))
     if name == "gradient_boosting":
         est = GBTClassifier(
             featuresCol="raw", labelCol="label", maxIter=s.boosting_rounds, maxDepth=s.boosting_depth,

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaylens.operators.joins import broadcast_if_small
 
 
 def prefix_sums(df: DataFrame, bucket: str, order: list[Column], sums: list[str],
@@ -22,6 +21,8 @@ def prefix_sums(df: DataFrame, bucket: str, order: list[Column], sums: list[str]
     ``order`` inside the bucket).
 
     ``bucket`` must be monotone in the order: every row of a lower bucket comes earlier.
+    Callers bound the number of (keys, bucket) pairs (at most a few million), so the
+    per-bucket offsets are broadcast without a count.
     """
     keys = keys or []
     inner = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -32,7 +33,7 @@ def prefix_sums(df: DataFrame, bucket: str, order: list[Column], sums: list[str]
         *keys, bucket,
         *[F.coalesce(F.sum(f"_{c}_bucket").over(across), F.lit(0)).alias(f"_{c}_offset") for c in sums],
     )
-    joined = local.join(broadcast_if_small(offsets), [*keys, bucket])
+    joined = local.join(F.broadcast(offsets), [*keys, bucket])
     return joined.withColumns(
         {f"{c}_before": F.col(f"_{c}_offset") + F.col(f"_{c}_local") for c in sums}
     ).drop(*[f"_{c}_local" for c in sums], *[f"_{c}_offset" for c in sums])
@@ -41,7 +42,8 @@ def prefix_sums(df: DataFrame, bucket: str, order: list[Column], sums: list[str]
 def next_values(df: DataFrame, bucket: str, order: list[Column], cols: list[str]) -> DataFrame:
     """Add ``next_<c>``: the value of ``c`` on the following row in the global order (null
     on the last row). Inside a bucket this is a lead; the last row of a bucket takes the
-    first row of the next non-empty bucket."""
+    first row of the next non-empty bucket. The number of buckets is bounded by the caller,
+    so the per-bucket first rows are broadcast without a count."""
     inner = Window.partitionBy(bucket).orderBy(*order)
     with_lead = df.withColumns({f"_lead_{c}": F.lead(c).over(inner) for c in cols}).withColumn(
         "_pos_in_bucket", F.row_number().over(inner)
@@ -49,7 +51,7 @@ def next_values(df: DataFrame, bucket: str, order: list[Column], cols: list[str]
     firsts = with_lead.where(F.col("_pos_in_bucket") == 1).select(bucket, *cols)
     across = Window.orderBy(bucket)
     next_first = firsts.select(bucket, *[F.lead(c).over(across).alias(f"_nb_{c}") for c in cols])
-    joined = with_lead.join(broadcast_if_small(next_first), bucket)
+    joined = with_lead.join(F.broadcast(next_first), bucket)
     return joined.withColumns(
         {f"next_{c}": F.coalesce(F.col(f"_lead_{c}"), F.col(f"_nb_{c}")) for c in cols}
     ).drop(*[f"_lead_{c}" for c in cols], *[f"_nb_{c}" for c in cols], "_pos_in_bucket")

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaylens.operators.features import FEATURES
-from delaylens.operators.joins import broadcast_if_small
 from delaylens.operators.ordering import prefix_sums
 
-# Rows per hash bucket aimed for when ranking; only affects speed, never the result.
+# Rows per hash bucket aimed for when ranking; only affects speed, never the result. At
+# most 2**20 buckets per label are used, which bounds the broadcast bucket offsets.
 ROWS_PER_BUCKET = 200_000
 
 
@@ -54,7 +54,7 @@ def ranked_within_label(rows: DataFrame, seed: int, label: str = "label",
     keyed = keyed.withColumns({"_one": F.lit(1).cast("long"), "_lb": F.struct(F.col(label), F.col("_bucket"))})
     ranked = prefix_sums(keyed, "_lb", [F.col("_h1"), F.col("_h2")], ["_one"])
     label_offset = _label_offsets(counts, label)
-    ranked = ranked.join(broadcast_if_small(label_offset), label)
+    ranked = ranked.join(F.broadcast(label_offset), label)
     ranked = ranked.withColumn("_rank", F.col("_one_before") - F.col("_label_offset") + 1)
     dropped = ["_bucket", "_one", "_lb", "_one_before", "_label_offset"] + ([] if keep_hash else ["_h1", "_h2"])
     return ranked.drop(*dropped), counts
@@ -79,7 +79,7 @@ def stratified_split(rows: DataFrame, test_size: float = 0.2, seed: int = 42, la
     total_test = math.ceil(test_size * sum(counts.values()) - 1e-9)
     quota = largest_remainder_quota(counts, total_test)
     spark_quota = _quota_frame(quota, label)
-    out = ranked.join(broadcast_if_small(spark_quota), label)
+    out = ranked.join(F.broadcast(spark_quota), label)
     is_test = F.col("_rank") <= F.col("_quota")
     fold = F.when(~is_test, F.pmod(F.col("_rank") - F.col("_quota") - 1, F.lit(folds)).cast("int"))
     return out.withColumns({"is_test": is_test, "fold": fold}).drop("_rank", "_quota")

@@ -114,8 +114,9 @@ class ModelRun:
         enriched = joins.enrich_shipments(sh, su, r)
         encoder = features.category_encoder().fit(features.modelling_rows(enriched))
         encoder.write().overwrite().save(f"{self.root}/encoder")
-        split = split_frame(modelling_frame(enriched, encoder), self.settings.seed, self.settings.folds)
-        n_parts = max(self.spark.sparkContext.defaultParallelism, 1)
+        frame = modelling_frame(enriched, encoder)
+        split = split_frame(frame, self.settings.seed, self.settings.folds)
+        n_parts = max(1, math.ceil(frame.count() / self.settings.rows_per_partition))
         # Sorted by the content hash inside hash partitions: the written files, and so the
         # fits that read them, are the same on every run.
         (split.repartition(n_parts, "_h1").sortWithinPartitions("_h1", "_h2")
