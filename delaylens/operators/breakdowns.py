@@ -71,9 +71,31 @@ def mode_monthly_trend(shipments: DataFrame, window: int = 3) -> DataFrame:
     return _monthly_by(shipments.where(F.col("order_date").isNotNull()), "transport_mode", window)
 
 
-MODE_MONTHLY_TREND_SQL = SUPPLIER_MONTHLY_TREND_SQL.replace(
-    "WHERE supplier_id IS NOT NULL AND order_date IS NOT NULL", "WHERE order_date IS NOT NULL"
-).replace("supplier_id", "transport_mode").replace("ORDER BY transport_mode, month", "ORDER BY transport_mode NULLS LAST, month")
+MODE_MONTHLY_TREND_SQL = """
+WITH m AS (
+  SELECT transport_mode, strftime(order_date, '%Y-%m') AS month, COUNT(*) AS t, SUM(is_delayed) AS d
+  FROM shipments WHERE order_date IS NOT NULL GROUP BY 1, 2
+), w AS (
+  SELECT *, LAG(d, 1) OVER o AS d1, LAG(t, 1) OVER o AS t1, LAG(d, 2) OVER o AS d2, LAG(t, 2) OVER o AS t2
+  FROM m WINDOW o AS (PARTITION BY transport_mode ORDER BY month)
+), f AS (
+  SELECT *,
+    (CASE WHEN d IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN d1 IS NOT NULL THEN 1 ELSE 0 END)
+      + (CASE WHEN d2 IS NOT NULL THEN 1 ELSE 0 END) AS k,
+    CAST(coalesce(d, 0) AS HUGEINT) * CASE WHEN d1 IS NOT NULL THEN t1 ELSE 1 END * CASE WHEN d2 IS NOT NULL THEN t2 ELSE 1 END
+      + CAST(coalesce(d1, 0) AS HUGEINT) * CASE WHEN d IS NOT NULL THEN t ELSE 1 END * CASE WHEN d2 IS NOT NULL THEN t2 ELSE 1 END
+      + CAST(coalesce(d2, 0) AS HUGEINT) * CASE WHEN d IS NOT NULL THEN t ELSE 1 END * CASE WHEN d1 IS NOT NULL THEN t1 ELSE 1 END
+      AS num,
+    CAST(CASE WHEN d IS NOT NULL THEN t ELSE 1 END AS HUGEINT) * CASE WHEN d1 IS NOT NULL THEN t1 ELSE 1 END
+      * CASE WHEN d2 IS NOT NULL THEN t2 ELSE 1 END AS den
+  FROM w
+)
+SELECT transport_mode, month, CAST(t AS BIGINT) AS total_shipments, CAST(d AS BIGINT) AS delayed,
+       CAST((2000 * d + t) // (2 * t) / 10.0 AS DOUBLE) AS delay_rate_pct,
+       CAST(CASE WHEN k > 0 THEN (2000 * num + den * k) // (2 * den * k) / 10.0 END AS DOUBLE)
+           AS rolling_3m_delay_rate
+FROM f ORDER BY transport_mode NULLS LAST, month
+"""
 
 
 def country_tier_delay_rates(shipments: DataFrame, suppliers: DataFrame, routes: DataFrame) -> DataFrame:
