@@ -79,3 +79,13 @@ def test_split_quota_folds_and_stability(spark, odd_dir):
 
 def test_largest_remainder_example():
     assert sampling.largest_remainder_quota({1: 957, 0: 1043}, 400) == {1: 191, 0: 209}
+
+
+def test_unseen_category_gets_the_null_code(spark):
+    train = spark.createDataFrame([("Air", "T1", "X", "a"), ("Sea", "T2", "Y", "b")],
+                                  "transport_mode string, tier string, country string, product_category string")
+    encoder = features.category_encoder().fit(train)
+    new = spark.createDataFrame([("Rail", "T1", "X", "a"), (None, "T1", "X", "a")],
+                                "transport_mode string, tier string, country string, product_category string")
+    codes = [r.transport_enc for r in features.apply_encoder(new, encoder).collect()]
+    assert codes == [2, 2]
