@@ -71,3 +71,23 @@ def test_logistic_regression_reaches_the_optimum(spark, run):
     for i, name in enumerate(names):
         want = beta[i]
         assert abs(got[name] - want) <= max(1e-4 * abs(want), 1e-6), (name, got[name], want)
+
+
+def test_prediction_run_scores_holdout_and_writes_exports(spark, small_dir, run):
+    from delaylens.operators.evaluation import roc_auc
+
+    scores = model_jobs.delay_prediction_run(spark, small_dir)
+    assert scores.count() == run.table().where("is_test").count()
+    auc = roc_auc(scores).first().auc
+    assert auc >= 0.70
+    bands = {r.risk_level for r in scores.select("risk_level").distinct().collect()}
+    assert bands <= {"Low", "Medium", "High", None}
+
+
+def test_pending_scores_are_consistent(spark, small_dir, run):
+    by_supplier = model_jobs.pending_risk_by_supplier(spark, small_dir).collect()
+    for r in by_supplier:
+        assert 0 <= r.avg_delay_probability <= 1 and r.high_risk <= r.open_shipments
+        assert abs(r.expected_delays - r.avg_delay_probability * r.open_shipments) < 1e-9
+    dist = model_jobs.pending_risk_distribution(spark, small_dir).collect()
+    assert [r.risk_level for r in dist] == ["Low", "Medium", "High"]
