@@ -1 +1 @@
-"""End-to-end plans: one job per report or model step, and the two whole-script runs."""
+"""End-to-end plans: one job per report or model step, and the two whole-pipeline runs."""

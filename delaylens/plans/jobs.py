@@ -20,7 +20,7 @@ def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame
     return [read_table(spark, tables_dir, n) for n in names]
 
 
-# --- the SQL report script -------------------------------------------------------------
+# --- the core delay report set -------------------------------------------------------------
 
 def delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     (sh,) = _tables(spark, tables_dir, "shipments")
@@ -72,7 +72,7 @@ def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joins.enrich_shipments(sh, su, r)
 
 
-# --- exploratory reports of the modelling script ---------------------------------------
+# --- exploratory reports on joined shipments ---------------------------------------
 
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     sh, su, r = _tables(spark, tables_dir, "shipments", "suppliers", "routes")

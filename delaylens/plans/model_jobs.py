@@ -1,4 +1,4 @@
-"""Jobs of the modelling script: features, split, fits, evaluation, scoring and exports.
+"""Modelling jobs: features, split, fits, evaluation, scoring and exports.
 
 Model-dependent jobs share one ``ModelRun`` per input folder (see ``plans.modelling``):
 the modelling table, vocabularies and fitted models are written once to the shared folder
@@ -151,7 +151,7 @@ def export_monthly_delay_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delay_prediction_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole modelling script: fit and compare, score the holdout with the winner and
+    """The whole modelling run: fit and compare, score the holdout with the winner and
     write the three CSV exports (plus the model comparison) to a fresh run folder."""
     run = model_run(spark, tables_dir)
     out = run_dir(spark, "delay_prediction_run")

@@ -1,4 +1,4 @@
-"""The whole SQL report script as one job: typed tables, eight reports, one folder.
+"""The core delay report set as one job: typed tables, eight reports, one folder.
 
 The three inputs are read with their declared schemas and registered as temporary views
 (``shipments``, ``suppliers``, ``routes``) so analysts can query them in SQL next to the
@@ -29,7 +29,7 @@ def register_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame
 
 
 def build_reports(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The eight reports of the script, lazily."""
+    """The eight core delay reports, lazily."""
     sh, su, r = tables["shipments"], tables["suppliers"], tables["routes"]
     return {
         "delay_summary": reports.delay_summary(sh),
