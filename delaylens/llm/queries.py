@@ -9,6 +9,7 @@ from delaylens.llm.decontamination import benchmark_matches
 from delaylens.llm.languages import learn_languages, predict_languages
 from delaylens.llm.mixing import mix_sources
 from delaylens.llm.near_duplicates import near_duplicate_components
+from delaylens.llm.quality import judge_quality, learn_quality
 from delaylens.llm.ring_shards import assign_shards
 
 
@@ -56,3 +57,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").withColumn("held_out", _fold(3) == 1)
     model = learn_languages(documents.where("not held_out"))
     return predict_languages(documents.select("doc_id", "text", "held_out"), model).drop("text")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return judge_quality(documents, learn_quality(documents, _table(spark, folder, "labels"))).drop("text")

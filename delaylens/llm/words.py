@@ -64,13 +64,20 @@ class Words:
     def n_texts(self) -> int:
         return len(self.text_at) - 1
 
-    def hashes(self, lower: bool = True) -> np.ndarray:
-        """A 64-bit hash of every word; with ``lower``, A-Z count as a-z."""
+    def byte_sums(self, lower: bool) -> np.ndarray:
+        """Running sums from which ``span_hashes`` takes the hash of any run of bytes."""
         code = _BYTE_CODE[_LOWER] if lower else _BYTE_CODE
-        total = np.empty(len(self.data) + 1, np.uint64)
-        total[0] = 0
+        total = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(code[self.data] * _power(_BASE, len(self.data))[: len(self.data)], out=total[1:])
-        return mix((total[self.end] - total[self.start]) * _power(_BASE_INVERSE, len(self.data) + 1)[self.start])
+        return total
+
+    def span_hashes(self, byte_sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the bytes from each ``start`` to its ``end``; equal bytes have equal hashes."""
+        return mix((byte_sums[end] - byte_sums[start]) * _power(_BASE_INVERSE, len(self.data) + 1)[start])
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word, where A-Z count as a-z."""
+        return self.span_hashes(self.byte_sums(lower=True), self.start, self.end)
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
