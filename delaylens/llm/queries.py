@@ -11,6 +11,7 @@ from delaylens.llm.mixing import mix_sources
 from delaylens.llm.near_duplicates import near_duplicate_components
 from delaylens.llm.quality import judge_quality, learn_quality
 from delaylens.llm.ring_shards import assign_shards
+from delaylens.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +64,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return judge_quality(documents, learn_quality(documents, _table(spark, folder, "labels"))).drop("text")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document, by a model that has not seen the held-out fifth."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", (_fold(5) == 0).alias("held_out"))
+    model = learn_toxicity(documents.where("not held_out"), _table(spark, folder, "labels"))
+    return score_toxicity(documents, model).select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
