@@ -34,18 +34,21 @@ _LOWER[65:91] += 32
 _BREAK = np.array([not (97 <= b <= 122 or b >= 128) for b in range(256)])
 
 
-def gram_hashes(data: np.ndarray, text_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of 3 or 4 bytes within words, word edges included, and the text each is from."""
+def gram_hashes(data: np.ndarray, text_at: np.ndarray, sizes: tuple[int, ...] = GRAM_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of bytes within words, word edges included, and the text each is from.
+
+    ``sizes`` are the lengths of the runs, up to 8 bytes. A-Z count as a-z.
+    """
     folded = _LOWER[data]
     folded[_BREAK[folded]] = 32
     text = np.repeat(np.arange(len(text_at) - 1), np.diff(text_at))
     code, hashes, owners = folded.astype(np.uint64), [], []
     run, broken = code, np.concatenate(([0], np.cumsum(folded == 32)))
-    for n in range(2, max(GRAM_BYTES) + 1):
+    for n in range(2, max(sizes) + 1):
         if len(data) < n:
             break
         run = (run[:-1] << np.uint64(8)) | code[n - 1 :]
-        if n in GRAM_BYTES:
+        if n in sizes:
             # Only the first and the last byte may lie outside the word, and all bytes are from one text.
             count = broken[n - 1 : -1] - broken[1 : len(broken) - n + 1]
             good = np.flatnonzero((count == 0) & (text[n - 1 :] == text[: len(text) - n + 1]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from delaylens.llm.mixing import mix_sources
 from delaylens.llm.near_duplicates import near_duplicate_components
 from delaylens.llm.quality import judge_quality, learn_quality
 from delaylens.llm.ring_shards import assign_shards
+from delaylens.llm.secret_scan import RULES, find_secrets, joined_spans
 from delaylens.llm.toxicity import learn_toxicity, score_toxicity
 
 
@@ -71,3 +74,20 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text", (_fold(5) == 0).alias("held_out"))
     model = learn_toxicity(documents.where("not held_out"), _table(spark, folder, "labels"))
     return score_toxicity(documents, model).select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    found = find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    base = ["assign", "access", "hex"]
+    counts = [F.size(F.filter("secrets", _of_kind(kind))).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(joined_spans(F.col("secrets"), base).cast("binary"), 256).alias("base_sha256"),
+        joined_spans(F.col("secrets"), [rule.kind for rule in RULES]).alias("spans"),
+    )
+
+
+def _of_kind(kind: str) -> Callable[[Column], Column]:
+    return lambda span: span["kind"] == kind

@@ -1,8 +1,8 @@
 """Toxicity scores from subword bags: character n-gram vectors, averaged and fed to a linear softmax.
 
 Words are seen only through their n-grams, so a misspelt insult shares most of its vectors with the known one. Vectors and
-softmax are trained together. Each n-gram counts once per text and weighs the less, the more texts have it, as a few
-telling words would drown in a long text otherwise.
+softmax are trained together. Each n-gram counts once per text, and the average is weighted by how much an n-gram tells
+about the label, as a few telling words would drown in a long text otherwise.
 """
 
 from __future__ import annotations
@@ -19,18 +19,23 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from delaylens.llm.languages import gram_hashes
 from delaylens.llm.words import chunks
 
-BUCKET_BITS = 18
+GRAM_BYTES = (3, 5, 7)
+BUCKET_BITS = 19
 DIMENSIONS = 8
 EPOCHS = 8
 BATCH = 64
-RATE = 0.5
-# Texts shared by a smaller part of the corpus than this do not make an n-gram weigh more.
-RAREST_SHARE = 0.01
+RATE = 2.0
+# N-grams weigh nothing if they are in fewer labelled texts, or if their squared deviation (in standard
+# deviations) from the usual share of toxic texts is no more than many n-grams reach by chance.
+FEWEST_TEXTS = 4
+CHANCE_DEVIATION = 16.0
+# Added to the sum of weights, so that one weak n-gram does not decide about a text.
+WEIGHT_BASE = 20.0
 
 
 def subword_bags(data: np.ndarray, text_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-gram buckets of all texts, one text after the other, and where each text's begin."""
-    hashes, text = gram_hashes(data, text_at)
+    hashes, text = gram_hashes(data, text_at, GRAM_BYTES)
     pairs = np.sort((text << BUCKET_BITS) | (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64))
     pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])] if len(pairs) else pairs
     return pairs & ((1 << BUCKET_BITS) - 1), np.searchsorted(pairs >> BUCKET_BITS, np.arange(len(text_at)))
@@ -56,7 +61,15 @@ class SubwordModel:
 
     def logits(self, buckets: np.ndarray, at: np.ndarray) -> np.ndarray:
         weight = self.weight[buckets]
-        return _sums(weight * self.effect[buckets], at) / np.maximum(_sums(weight, at), 1e-9) + self.bias
+        return _sums(weight * self.effect[buckets], at) / (_sums(weight, at) + WEIGHT_BASE) + self.bias
+
+
+def _telling(buckets: np.ndarray, at: np.ndarray, labels: np.ndarray, share: float) -> np.ndarray:
+    """The weight of each bucket: how far its texts' labels are from the usual share of ones, beyond chance."""
+    texts = np.bincount(buckets, minlength=1 << BUCKET_BITS)
+    ones = np.bincount(buckets, np.repeat(labels, np.diff(at)), 1 << BUCKET_BITS)
+    deviation = (ones - texts * share) ** 2 / np.maximum(texts * share * (1 - share), 1e-9)
+    return np.where(texts >= FEWEST_TEXTS, np.maximum(deviation - CHANCE_DEVIATION, 0), 0)
 
 
 def fit_subwords(buckets: np.ndarray, at: np.ndarray, labels: np.ndarray, seed: int = 0) -> SubwordModel:
@@ -64,7 +77,7 @@ def fit_subwords(buckets: np.ndarray, at: np.ndarray, labels: np.ndarray, seed:
     size, n = 1 << BUCKET_BITS, len(labels)
     share = (labels.sum() + 1) / (n + 2)
     bias = float(np.log(share / (1 - share)))
-    weight = 1 / (RAREST_SHARE + np.bincount(buckets, minlength=size) / max(n, 1))
+    weight = _telling(buckets, at, labels, share)
     if len(np.unique(labels)) < 2:
         return SubwordModel(weight, np.zeros(size), bias)
     random = np.random.default_rng(seed)
@@ -79,7 +92,7 @@ def fit_subwords(buckets: np.ndarray, at: np.ndarray, labels: np.ndarray, seed:
             counts = at[batch + 1] - at[batch]
             here = np.concatenate([buckets[at[row] : at[row + 1]] for row in batch])
             starts = np.concatenate(([0], np.cumsum(counts)[:-1]))
-            part = weight[here] / np.repeat(np.add.reduceat(weight[here], starts), counts)
+            part = weight[here] / np.repeat(np.add.reduceat(weight[here], starts) + WEIGHT_BASE, counts)
             mean = np.add.reduceat(vectors[here] * part[:, None], starts)
             error = _chance(mean @ output + bias) - labels[batch]
             distinct, place = np.unique(here, return_inverse=True)
@@ -90,7 +103,8 @@ def fit_subwords(buckets: np.ndarray, at: np.ndarray, labels: np.ndarray, seed:
             output -= 0.1 * RATE * output_slope / np.sqrt(output_seen)
             bias -= 0.1 * float(error.mean())
     model = SubwordModel(weight, vectors @ output, bias)
-    return _rescaled(model, model.logits(buckets, at)[apart], labels[apart])
+    model = _rescaled(model, model.logits(buckets, at)[apart], labels[apart])
+    return SubwordModel(model.weight.astype(np.float32), model.effect.astype(np.float32), model.bias)
 
 
 def _rescaled(model: SubwordModel, logits: np.ndarray, labels: np.ndarray) -> SubwordModel:
