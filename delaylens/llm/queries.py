@@ -15,6 +15,8 @@ from delaylens.llm.quality import judge_quality, learn_quality
 from delaylens.llm.ring_shards import assign_shards
 from delaylens.llm.secret_scan import RULES, find_secrets, joined_spans
 from delaylens.llm.toxicity import learn_toxicity, score_toxicity
+from delaylens.llm.url_filter import UrlRule, judge_urls
+from delaylens.llm.web_archive import archive_folder, read_archive, write_archive
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,3 +93,25 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def _of_kind(kind: str) -> Callable[[Column], Column]:
     return lambda span: span["kind"] == kind
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC bundles and report what is read back from them."""
+    pages = _table(spark, folder, "pages")
+    bundles = archive_folder(pages)
+    return read_archive(write_archive(pages, bundles), bundles).drop("payload")
+
+
+URL_RULES = [
+    UrlRule("allow", "org"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on the URL of every page."""
+    judged = judge_urls(_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
