@@ -67,7 +67,7 @@ class SubwordModel:
 def _telling(buckets: np.ndarray, at: np.ndarray, labels: np.ndarray, share: float) -> np.ndarray:
     """The weight of each bucket: how far its texts' labels are from the usual share of ones, beyond chance."""
     texts = np.bincount(buckets, minlength=1 << BUCKET_BITS)
-    ones = np.bincount(buckets, np.repeat(labels, np.diff(at)), 1 << BUCKET_BITS)
+    ones = np.bincount(buckets[np.repeat(labels > 0, np.diff(at))], minlength=1 << BUCKET_BITS)
     deviation = (ones - texts * share) ** 2 / np.maximum(texts * share * (1 - share), 1e-9)
     return np.where(texts >= FEWEST_TEXTS, np.maximum(deviation - CHANCE_DEVIATION, 0), 0)
 
@@ -80,6 +80,10 @@ def fit_subwords(buckets: np.ndarray, at: np.ndarray, labels: np.ndarray, seed:
     weight = _telling(buckets, at, labels, share)
     if len(np.unique(labels)) < 2:
         return SubwordModel(weight, np.zeros(size), bias)
+    # The rest only needs the few n-grams that weigh something.
+    kept = weight[buckets] > 0
+    at = np.concatenate(([0], np.cumsum(kept, dtype=np.int64)))[at]
+    buckets = buckets[kept]
     random = np.random.default_rng(seed)
     vectors, output = random.normal(0, 0.1, (size, DIMENSIONS)), random.normal(0, 0.5, DIMENSIONS)
     seen, output_seen, rows = np.full(size, 1e-8), np.full(DIMENSIONS, 1e-8), np.flatnonzero(np.diff(at))
@@ -140,10 +144,10 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, most_rows: int = 8_0
                 lists = pa.ListArray.from_arrays(at.astype(np.int32), buckets.astype(np.int32))
                 yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), part["toxic"].cast(pa.int32()), lists], ["doc_id", "toxic", "bag"])
 
-    rows = sample.mapInArrow(bags, "doc_id long, toxic int, bag array<int>").toArrow().sort_by("doc_id")
+    rows = sample.mapInArrow(bags, "doc_id long, toxic int, bag array<int>").orderBy("doc_id").toArrow()
     found = [column.combine_chunks() for column in (rows["toxic"], rows["bag"])] if rows.num_rows else [pa.array([], pa.int32()), pa.array([], pa.list_(pa.int32()))]
     at = np.concatenate(([0], np.cumsum(found[1].value_lengths().to_numpy(zero_copy_only=False)))).astype(np.int64)
-    return fit_subwords(found[1].flatten().to_numpy().astype(np.int64), at, found[0].to_numpy().astype(float))
+    return fit_subwords(found[1].flatten().to_numpy(), at, found[0].to_numpy().astype(float))
 
 
 def score_toxicity(documents: DataFrame, model: SubwordModel) -> DataFrame:
