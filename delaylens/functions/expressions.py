@@ -70,12 +70,3 @@ def risk_band(prob: str | Column) -> Column:
         cond = (p > F.lit(lo)) & (p <= F.lit(hi))
         out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
     return out
-
-
-def risk_band_order(band: str | Column) -> Column:
-    """0, 1, 2 for Low, Medium, High, to sort bands in their natural order."""
-    b = _col(band)
-    out = None
-    for i, (label, _, _) in enumerate(RISK_BANDS):
-        out = F.when(b == label, F.lit(i)) if out is None else out.when(b == label, F.lit(i))
-    return out

@@ -318,8 +318,12 @@ def supplier_delay_drift(shipments: DataFrame, months: int = 3) -> DataFrame:
         F.count(F.when(prior, 1)).alias("prior_shipments"),
         F.sum(F.when(prior, F.col("is_delayed"))).alias("prior_delayed"),
     )
-    diff_num = (F.col("recent_delayed") * F.col("prior_shipments") - F.col("prior_delayed") * F.col("recent_shipments"))
-    diff_den = F.col("recent_shipments") * F.col("prior_shipments")
+    # Products of two counts pass the range of a bigint for suppliers with billions of shipments.
+    late, rows, late_before, rows_before = (
+        F.col(c).cast("decimal(18,0)") for c in ("recent_delayed", "recent_shipments", "prior_delayed", "prior_shipments")
+    )
+    diff_num = late * rows_before - late_before * rows
+    diff_den = rows * rows_before
     return g.select(
         "supplier_id", "recent_shipments", "recent_delayed",
         delay_rate_pct_exact("recent_delayed", "recent_shipments").alias("recent_delay_rate_pct"),

@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylens.operators.joins import broadcast_if_small
 from delaylens.sources.tables import KEYS, TEXT_LIMITS, column_names
 
 
@@ -46,7 +45,7 @@ def _length_checks(df: DataFrame, table: str, extra: dict | None = None) -> Data
 
 def _known(dim: DataFrame, key: str, flag: str) -> DataFrame:
     ids = dim.where(F.col(key).isNotNull()).select(key).distinct().withColumn(flag, F.lit(True))
-    return broadcast_if_small(ids)
+    return ids
 
 
 def _with_reference_flags(shipments: DataFrame, suppliers: DataFrame, routes: DataFrame) -> DataFrame:
@@ -177,7 +176,7 @@ def mode_mismatch_shipments(shipments: DataFrame, routes: DataFrame) -> DataFram
     """Shipment-route pairs whose recorded and planned transport modes differ: 'missing'
     when exactly one is null, 'format' when they agree after trimming white space and
     ignoring case, else 'different'. Pairs with both null are not listed."""
-    rt = broadcast_if_small(routes.select("route_id", F.col("transport_mode").alias("route_mode")))
+    rt = routes.select("route_id", F.col("transport_mode").alias("route_mode"))
     pairs = shipments.select("shipment_id", "route_id", F.col("transport_mode").alias("shipment_mode")).join(
         rt, "route_id"
     )

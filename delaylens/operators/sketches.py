@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylens.operators.joins import broadcast_if_small
 
 # Quantile summaries keep rank error below 1/QUANTILE_ACCURACY of the group size.
 QUANTILE_ACCURACY = 1000
@@ -62,7 +61,7 @@ def route_overrun_quantiles(shipments: DataFrame, routes: DataFrame, accuracy: i
     transit promises per lane. A route listed twice with different schedules gives two
     rows. Quantile summaries merge per partition, so a busy lane is never gathered whole."""
     rt = routes.where(F.col("route_id").isNotNull()).select("route_id", "avg_days").distinct()
-    joined = shipments.select("route_id", "actual_days").join(broadcast_if_small(rt), "route_id")
+    joined = shipments.select("route_id", "actual_days").join(rt, "route_id")
     over = joined.where(F.col("actual_days").isNotNull() & F.col("avg_days").isNotNull()).withColumn(
         "overrun", F.col("actual_days") - F.col("avg_days")
     )

@@ -124,7 +124,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = model_run(spark, tables_dir)
     metrics = models.pick_best(run.holdout_auc().withColumn("cv_auc", F.lit(None).cast("double")))
     best = metrics.where("is_best").select(F.col("model").alias("best_model"), "auc")
-    imp = feature_importance(spark, tables_dir).limit(1)
+    imp = feature_importance(spark, tables_dir).orderBy(F.desc("importance"), "feature").limit(1)
     top = spark.createDataFrame([(1,)], "k int").join(imp, how="left").select(
         F.col("feature").alias("top_predictor"), F.col("importance").alias("top_importance")
     )

@@ -222,7 +222,3 @@ def model_run(spark: SparkSession, tables_dir: str, settings: models.ModelSettin
     settings = settings or models.ModelSettings()
     root = f"{shared_dir(spark)}/delaylens/models/{fingerprint(spark, tables_dir, settings)}"
     return ModelRun(spark, tables_dir, root, settings)
-
-
-def expected_test_rows(n: int, test_size: float = 0.2) -> int:
-    return math.ceil(test_size * n - 1e-9)

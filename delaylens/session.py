@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -42,21 +41,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/delaylens/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path`` or None when it is remote."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, on any Hadoop file system."""
-    lp = local_path(path)
-    if lp is not None:
-        return os.path.exists(lp)
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    """True when ``path`` exists. Without a scheme, it lies on the default file system of the session."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)

@@ -85,6 +85,8 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
         spark.read.schema(SCHEMAS[table])
         .option("header", True)
         .option("mode", "FAILFAST")
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("enforceSchema", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("ignoreLeadingWhiteSpace", False)

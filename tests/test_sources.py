@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from decimal import Decimal
 
 from delaylens.operators import exploration
@@ -47,3 +48,15 @@ def test_export_jobs_read_back_their_tables(spark, odd_dir):
 
     assert _sorted(model_jobs.export_monthly_delay_csv(spark, odd_dir)) == _sorted(
         exploration.monthly_delay_rates(joins.enrich_shipments(sh, su, r)))
+
+
+def test_exports_are_standard_csv(spark, tmp_path):
+    # Made-up names with all characters that CSV quotes or escapes.
+    names = ['Acme ""Best"", Ltd', "two\nlines", "back\\slash", 'end"', ",", "plain"]
+    schema = "supplier_id bigint, country string"
+    df = spark.createDataFrame(list(enumerate(names)), schema)
+    path = exports.export_csv(df.coalesce(1), str(tmp_path / "names"))
+    assert _sorted(exports.read_csv_export(spark, path, schema)) == _sorted(df)
+    (part,) = (tmp_path / "names").glob("part-*.csv")
+    with part.open(newline="") as file:
+        assert sorted(row[1] for row in list(csv.reader(file))[1:]) == sorted(names)
