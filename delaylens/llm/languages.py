@@ -86,7 +86,8 @@ class LanguageFilter:
         n = len(text_at) - 1
         total = np.maximum(np.bincount(text, minlength=n), 1)
         hits = [np.bincount(text, (found >> np.uint64(k)) & np.uint64(1), n) for k in range(len(self.names))]
-        return np.clip((np.stack(hits, 1) / total[:, None] - self.chance) / (1 - self.chance), 0, 1)
+        found_share = np.reshape(hits, (len(self.names), n)).T / total[:, None]
+        return np.clip((found_share - self.chance) / (1 - self.chance), 0, 1)
 
 
 def _slots(hashes: np.ndarray) -> Iterator[np.ndarray]:
