@@ -142,12 +142,12 @@ def duplicate_shipment_ids(shipments: DataFrame) -> DataFrame:
     """Non-null shipment ids on two or more rows: row count, distinct rows (all 16 columns,
     null equal to null) and kind 'repeat' (all rows identical) or 'conflict'.
 
-    Rows are hash-partitioned by shipment_id once; the exact-duplicate collapse and the
-    per-id count then run inside those partitions without a second shuffle.
+    Repeated ids are found from the id column alone; whole rows are compared only for those.
     """
     cols = column_names("shipments")
-    keyed = shipments.where(F.col("shipment_id").isNotNull()).repartition("shipment_id")
-    per_row = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    known = shipments.where(F.col("shipment_id").isNotNull())
+    repeated = known.groupBy("shipment_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    per_row = known.join(repeated, "shipment_id", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     per_id = per_row.groupBy("shipment_id").agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     ).where(F.col("rows") >= 2)

@@ -1,7 +1,7 @@
 """Approximate per-group statistics that stay cheap when one group is huge.
 
-Quantiles use Spark's mergeable quantile summaries and distinct counts use HyperLogLog++
-sketches. Both are built per partition and merged, so a supplier holding a large share of
+Quantiles use Spark's mergeable quantile summaries and distinct counts use HyperLogLog
+sketches that stay as small as their group. Both are built per partition and merged, so a supplier holding a large share of
 all rows never has its values gathered in one place.
 """
 
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # Quantile summaries keep rank error below 1/QUANTILE_ACCURACY of the group size.
 QUANTILE_ACCURACY = 1000
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the HyperLogLog buckets: a relative standard deviation of 0.8%.
+DISTINCT_LOG_BUCKETS = 14
 
 
 def delay_quantiles(shipments: DataFrame, key: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -35,12 +35,12 @@ def delay_quantiles(shipments: DataFrame, key: str, accuracy: int = QUANTILE_ACC
 
 
 def approx_distinct_by(shipments: DataFrame, key: str, counted: str, rows_name: str, approx_name: str,
-                       rsd: float = DISTINCT_RSD) -> DataFrame:
+                       log_buckets: int = DISTINCT_LOG_BUCKETS) -> DataFrame:
     """Per non-null ``key``: exact row count and the approximate number of distinct
     non-null ``counted`` values (0 when all are null)."""
     g = shipments.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.count(F.lit(1)).alias(rows_name),
-        F.approx_count_distinct(counted, rsd).cast("double").alias(approx_name),
+        F.hll_sketch_estimate(F.hll_sketch_agg(counted, log_buckets)).cast("double").alias(approx_name),
     )
     return g.orderBy(key)
 

@@ -76,11 +76,11 @@ def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     sh, su, r = _tables(spark, tables_dir, "shipments", "suppliers", "routes")
-    return exploration.load_summary(sh, su, r, joins.enrich_shipments(sh, su, r))
+    return exploration.load_summary(sh, su, r)
 
 
 def mode_delay_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exploration.mode_delay_rates(_enriched(spark, tables_dir))
+    return exploration.mode_delay_rates(*_tables(spark, tables_dir, "shipments", "suppliers", "routes"))
 
 
 def worst_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,11 +94,11 @@ def supplier_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def risk_factor_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exploration.risk_factor_lift(_enriched(spark, tables_dir))
+    return exploration.risk_factor_lift(*_tables(spark, tables_dir, "shipments", "suppliers", "routes"))
 
 
 def monthly_delay_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exploration.monthly_delay_rates(_enriched(spark, tables_dir))
+    return exploration.monthly_delay_rates(*_tables(spark, tables_dir, "shipments", "suppliers", "routes"))
 
 
 def worst_suppliers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def worst_suppliers_by_country(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def risk_factor_lift_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exploration.risk_factor_lift_by_mode(_enriched(spark, tables_dir))
+    return exploration.risk_factor_lift_by_mode(*_tables(spark, tables_dir, "shipments", "suppliers", "routes"))
 
 
 # --- further breakdowns ----------------------------------------------------------------

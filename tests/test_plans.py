@@ -31,6 +31,13 @@ def test_filters_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(supplier_id)" in plan
 
 
+@pytest.mark.parametrize("job", [jobs.mode_delay_rates, jobs.monthly_delay_rates, jobs.risk_factor_lift])
+def test_shipments_are_summed_before_the_supplier_join(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    supplier_join = plan.index("Join Inner, (supplier_id")
+    assert "Aggregate [supplier_id" in plan[supplier_join:], plan
+
+
 ALL_JOBS = [jobs.delay_by_mode, jobs.supplier_scorecard, jobs.route_performance, jobs.monthly_trend,
             jobs.supplier_monthly_trend, jobs.worst_suppliers_by_country, jobs.duplicate_shipment_ids,
             jobs.approx_delay_quantiles_by_supplier, model_jobs.feature_matrix, model_jobs.encode_categories]

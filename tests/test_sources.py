@@ -44,10 +44,9 @@ def test_export_jobs_read_back_their_tables(spark, odd_dir):
     sh, su, r = (read_table(spark, odd_dir, t) for t in ("shipments", "suppliers", "routes"))
     assert _sorted(model_jobs.export_supplier_risk_csv(spark, odd_dir)) == _sorted(
         exploration.supplier_risk(sh, su, r))
-    from delaylens.operators import joins
 
     assert _sorted(model_jobs.export_monthly_delay_csv(spark, odd_dir)) == _sorted(
-        exploration.monthly_delay_rates(joins.enrich_shipments(sh, su, r)))
+        exploration.monthly_delay_rates(sh, su, r))
 
 
 def test_exports_are_standard_csv(spark, tmp_path):
