@@ -7,6 +7,7 @@ logistic regression sees features standardised with the training rows' statistic
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -40,9 +41,11 @@ class ModelSettings:
     logistic_tol: float = 1e-10
     folds: int = 5
     parallel_fits: int = 8
-    # Modelling-table rows per partition: fits of small tables are bound by job scheduling,
-    # so fewer, larger partitions finish sooner; large tables still spread over the cluster.
-    rows_per_partition: int = 250_000
+    # A fit uses at most about this many training rows, picked by their content hash.
+    most_rows: int = 50_000_000
+    # Training rows per task of a fit. The number of tasks depends on the rows alone, so scores are the same on
+    # any number of cores. Fits of small tables are bound by job scheduling and finish sooner in few tasks.
+    rows_per_task: int = 40_000
 
 
 def assemble(df: DataFrame, scaler: dict | None = None) -> DataFrame:
@@ -64,11 +67,15 @@ def with_weights(train: DataFrame, label: str = "label") -> DataFrame:
     return train.join(F.broadcast(w), label)
 
 
-def spread(train: DataFrame, partitions: int) -> DataFrame:
-    """``train`` hash-partitioned on its content hash and sorted inside partitions, so a
-    compute-heavy fit uses many tasks and still sees the same rows in the same order on
-    every run."""
-    return train.repartition(partitions, "_h1").sortWithinPartitions("_h1", "_h2")
+def training_rows(train: DataFrame, settings: ModelSettings) -> DataFrame:
+    """``train``, or a sample of about ``settings.most_rows`` of it, spread by content hash and sorted inside
+    partitions: a fit sees the same rows in the same order on every run and every cluster."""
+    rows = train.count()
+    if rows > settings.most_rows:
+        slot = F.pmod(F.xxhash64("_h1", "_h2"), F.lit(1 << 30))
+        train = train.where(slot < int(settings.most_rows / rows * (1 << 30)))
+    tasks = max(1, math.ceil(min(rows, settings.most_rows) / settings.rows_per_task))
+    return train.repartition(tasks, "_h1").sortWithinPartitions("_h1", "_h2")
 
 
 def fit(name: str, train: DataFrame, settings: ModelSettings):
@@ -80,16 +87,15 @@ def fit(name: str, train: DataFrame, settings: ModelSettings):
             maxDepth=s.forest_depth, featureSubsetStrategy=str(s.forest_candidates), impurity="gini",
             bootstrap=True, subsamplingRate=1.0, seed=s.seed,
         )
-        parts = max(train.sparkSession.sparkContext.defaultParallelism, train.rdd.getNumPartitions())
-        return est.fit(spread(with_weights(train), parts))
+        return est.fit(training_rows(with_weights(train), s))
     if name == "gradient_boosting":
         est = GBTClassifier(
             featuresCol="raw", labelCol="label", maxIter=s.boosting_rounds, maxDepth=s.boosting_depth,
             stepSize=s.boosting_rate, lossType="logistic", seed=s.seed, subsamplingRate=1.0,
         )
-        return est.fit(train)
+        return est.fit(training_rows(train, s))
     if name == "logistic_regression":
-        weighted = with_weights(train)
+        weighted = training_rows(with_weights(train), s)
         total_weight = weighted.agg(F.sum("weight")).first()[0]
         est = LogisticRegression(
             featuresCol="std", labelCol="label", weightCol="weight", maxIter=s.logistic_max_iter,

@@ -17,9 +17,12 @@ from delaylens.sources import exports
 from delaylens.sources.tables import read_table
 
 
+def _star(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    return [read_table(spark, tables_dir, t) for t in ("shipments", "suppliers", "routes")]
+
+
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sh, su, r = (read_table(spark, tables_dir, t) for t in ("shipments", "suppliers", "routes"))
-    return joins.enrich_shipments(sh, su, r)
+    return joins.enrich_shipments(*_star(spark, tables_dir))
 
 
 # --- features --------------------------------------------------------------------------
@@ -83,7 +86,6 @@ def gradient_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = model_run(spark, tables_dir)
-    run.fit_all()
     rows = models.coefficients(run.model("logistic_regression"))
     return spark.createDataFrame(rows, "term string, coefficient double")
 
@@ -129,7 +131,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("feature").alias("top_predictor"), F.col("importance").alias("top_importance")
     )
     savings = risk.early_warning_savings(score_shipments(spark, tables_dir)).select("caught_early", "savings")
-    lift = exploration.risk_factor_lift(_enriched(spark, tables_dir)).where(
+    lift = exploration.risk_factor_lift(*_star(spark, tables_dir)).where(
         F.col("risk_factor") == "port_congestion"
     ).select(F.col("delta_pp").alias("port_congestion_delta_pp"))
     return best.crossJoin(top).crossJoin(savings).crossJoin(lift)
@@ -145,7 +147,7 @@ def export_supplier_risk_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_monthly_delay_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = exports.export_csv(exploration.monthly_delay_rates(_enriched(spark, tables_dir)),
+    path = exports.export_csv(exploration.monthly_delay_rates(*_star(spark, tables_dir)),
                               f"{run_dir(spark, 'exports')}/monthly_delay_rates")
     return exports.read_csv_export(spark, path, exports.MONTHLY_DELAY_SCHEMA)
 
@@ -160,7 +162,7 @@ def delay_prediction_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     exports.export_csv(scores, f"{out}/shipment_risk_scores")
     sh, su, r = (read_table(spark, tables_dir, t) for t in ("shipments", "suppliers", "routes"))
     exports.export_csv(exploration.supplier_risk(sh, su, r), f"{out}/supplier_risk")
-    exports.export_csv(exploration.monthly_delay_rates(joins.enrich_shipments(sh, su, r)), f"{out}/monthly_delay_rates")
+    exports.export_csv(exploration.monthly_delay_rates(sh, su, r), f"{out}/monthly_delay_rates")
     return exports.read_csv_export(spark, f"{out}/shipment_risk_scores", exports.RISK_SCORES_SCHEMA)
 
 

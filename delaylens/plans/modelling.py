@@ -11,11 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import json
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -67,7 +65,6 @@ def fingerprint(spark: SparkSession, tables_dir: str, settings: models.ModelSett
                 tables=("shipments", "suppliers", "routes")) -> str:
     sig = {t: _file_signature(spark, f"{tables_dir.rstrip('/')}/{t}.parquet") for t in tables}
     sig["settings"] = asdict(settings)
-    sig["partitions"] = spark.sparkContext.defaultParallelism
     sig["tag"] = spark.conf.get(MODEL_TAG_CONF, "")
     return hashlib.sha256(json.dumps(sig, sort_keys=True, default=str).encode()).hexdigest()[:20]
 
@@ -111,16 +108,13 @@ class ModelRun:
         if _done(self.spark, f"{self.root}/table"):
             return
         sh, su, r = (read_table(self.spark, self.tables_dir, t) for t in ("shipments", "suppliers", "routes"))
-        enriched = joins.enrich_shipments(sh, su, r)
-        encoder = features.category_encoder().fit(features.modelling_rows(enriched))
+        # The join is written once; vocabularies, counts and ranks all read it from there.
+        features.modelling_rows(joins.enrich_shipments(sh, su, r)).write.mode("overwrite").parquet(f"{self.root}/joined")
+        joined = self.spark.read.parquet(f"{self.root}/joined")
+        encoder = features.category_encoder().fit(joined)
         encoder.write().overwrite().save(f"{self.root}/encoder")
-        frame = modelling_frame(enriched, encoder)
-        split = split_frame(frame, self.settings.seed, self.settings.folds)
-        n_parts = max(1, math.ceil(frame.count() / self.settings.rows_per_partition))
-        # Sorted by the content hash inside hash partitions: the written files, and so the
-        # fits that read them, are the same on every run.
-        (split.repartition(n_parts, "_h1").sortWithinPartitions("_h1", "_h2")
-         .write.mode("overwrite").parquet(f"{self.root}/table"))
+        split = split_frame(modelling_frame(joined, encoder), self.settings.seed, self.settings.folds)
+        split.write.mode("overwrite").parquet(f"{self.root}/table")
         table = self.spark.read.parquet(f"{self.root}/table")
         train = table.where(~F.col("is_test")).select("features")
         sampling.standardize(train).write.mode("overwrite").parquet(f"{self.root}/scaler")
@@ -150,37 +144,32 @@ class ModelRun:
         return models.assemble(self.spark.read.parquet(f"{self.root}/table"), self.scaler)
 
     # --- stage 2: the three fits and their holdout AUC ------------------------------------
-    def fit_all(self) -> None:
-        if _done(self.spark, f"{self.root}/fits"):
-            return
-        table = self.table().persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            train = table.where(~F.col("is_test"))
-            test = table.where(F.col("is_test"))
-            def run(name):
-                m = models.fit(name, train, self.settings)
-                m.write().overwrite().save(f"{self.root}/models/{name}")
-                return name
-
-            with ThreadPoolExecutor(max_workers=3) as pool:
-                list(pool.map(run, models.MODEL_NAMES))
-            scored = [
-                models.score(MODEL_CLASSES[n].load(f"{self.root}/models/{n}"), test).select(F.lit(n).alias("model"), "label", "delay_probability")
-                for n in models.MODEL_NAMES
-            ]
-            union = scored[0].unionByName(scored[1]).unionByName(scored[2])
-            roc_auc(union, label="label", keys=["model"]).write.mode("overwrite").parquet(f"{self.root}/holdout_auc")
-        finally:
-            table.unpersist()
-        _mark(self.spark, f"{self.root}/fits")
+    def fit(self, name: str) -> None:
+        """Fit one classifier, unless it has been fitted before."""
+        if not _done(self.spark, f"{self.root}/fits/{name}"):
+            train = self.table().where(~F.col("is_test"))
+            models.fit(name, train, self.settings).write().overwrite().save(f"{self.root}/models/{name}")
+            _mark(self.spark, f"{self.root}/fits/{name}")
 
     def model(self, name: str):
-        self.fit_all()
+        self.fit(name)
         return _cached(f"{self.root}/models/{name}", MODEL_CLASSES[name].load)
 
     def holdout_auc(self) -> DataFrame:
-        self.fit_all()
-        return self.spark.read.parquet(f"{self.root}/holdout_auc")
+        """Holdout AUC of all three classifiers, fitted side by side."""
+        path = f"{self.root}/holdout_auc"
+        if not _done(self.spark, path):
+            self.prepare()
+            with ThreadPoolExecutor(max_workers=3) as pool:
+                list(pool.map(self.fit, models.MODEL_NAMES))
+            scores = [
+                self.scored_test(n).select(F.lit(n).alias("model"), "label", "delay_probability")
+                for n in models.MODEL_NAMES
+            ]
+            union = scores[0].unionByName(scores[1]).unionByName(scores[2])
+            roc_auc(union, label="label", keys=["model"]).write.mode("overwrite").parquet(path)
+            _mark(self.spark, path)
+        return self.spark.read.parquet(path)
 
     def best_name(self) -> str:
         def load(path):
@@ -196,11 +185,8 @@ class ModelRun:
     def cross_validate(self) -> DataFrame:
         path = f"{self.root}/cv"
         if not _done(self.spark, path):
-            table = self.table().where(~F.col("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                models.cross_validate(table, self.settings).write.mode("overwrite").parquet(f"{path}/data")
-            finally:
-                table.unpersist()
+            table = self.table().where(~F.col("is_test"))
+            models.cross_validate(table, self.settings).write.mode("overwrite").parquet(f"{path}/data")
             _mark(self.spark, path)
         return self.spark.read.parquet(f"{path}/data")
 
@@ -211,7 +197,6 @@ class ModelRun:
     # --- scoring ---------------------------------------------------------------------------
     def scored_test(self, name: str | None = None) -> DataFrame:
         """Holdout rows scored by ``name`` (default: the best model)."""
-        self.fit_all()
         name = name or self.best_name()
         test = self.table().where(F.col("is_test"))
         return models.score(self.model(name), test)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -10,13 +12,12 @@ from pyspark.sql import functions as F
 from delaylens.operators import models
 from delaylens.plans import model_jobs
 from delaylens.plans.modelling import model_run
+from delaylens.session import path_exists
 
 
 @pytest.fixture(scope="module")
 def run(spark, small_dir):
-    r = model_run(spark, small_dir)
-    r.fit_all()
-    return r
+    return model_run(spark, small_dir)
 
 
 def test_holdout_auc_floor(spark, run):
@@ -40,6 +41,30 @@ def test_forest_refit_is_identical(spark, run):
     assert a.exceptAll(b).count() == 0
 
 
+def test_fits_do_not_depend_on_the_input_partitions(spark, run):
+    settings = replace(run.settings, forest_trees=5)
+    table = run.table()
+    train, test = table.where(~F.col("is_test")), table.where(F.col("is_test"))
+    one, many = (
+        models.score(models.fit("random_forest", rows, settings), test).select("shipment_id", "delay_probability")
+        for rows in (train.coalesce(1), train.repartition(13))
+    )
+    assert one.exceptAll(many).count() == 0
+
+
+def test_one_model_is_fitted_without_the_others(spark, small_dir):
+    fresh = model_run(spark, small_dir, models.ModelSettings(seed=7))
+    fresh.model("logistic_regression")
+    assert not path_exists(spark, f"{fresh.root}/models/gradient_boosting")
+
+
+def test_fits_take_a_bounded_sample(spark, run):
+    train = run.table().where(~F.col("is_test"))
+    bounded = models.training_rows(train, replace(run.settings, most_rows=500, rows_per_task=100))
+    assert 400 < bounded.count() < 600
+    assert bounded.exceptAll(train).count() == 0
+
+
 def test_importances_sum_to_one(spark, small_dir, run):
     imp = model_jobs.feature_importance(spark, small_dir).collect()
     if run.best_name() == "logistic_regression":
