@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylens.llm.storage import saved
@@ -80,26 +80,27 @@ def template_purity(pages: DataFrame) -> DataFrame:
     starts = shapes.groupBy(F.col("segments")[0].alias("start")).agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("n"))
     starts = starts.crossJoin(total).select("start", smooth(F.col("b"), F.col("n"), F.col("overall")).alias("purity"))
     tree = shapes.join(starts, F.col("segments")[0] == F.col("start")).drop("start").withColumn("template", F.lit(""))
+    siblings = ["host", "template"]
+    sums = lambda prefix: (F.sum(c).alias(prefix + c) for c in ("pages", "labelled", "blocked"))
     for depth in range(DEPTH):
-        # Sums by branch first, so that a large host is a few rows when its branches are compared.
+        # Sums by branch, then by sibling group, are joined back to the branches: no host's branches meet in one task.
         segment = F.col("segments")[depth]
-        branches = tree.groupBy("host", "template", segment.alias("segment")).agg(
-            *(F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")), F.avg("purity").alias("purity")
-        )
-        siblings = Window.partitionBy("host", "template")
-        usual = smooth(F.sum("blocked").over(siblings), F.sum("labelled").over(siblings), F.avg("purity").over(siblings))
+        branches = saved(tree.groupBy(*siblings, segment.alias("segment")).agg(*sums(""), F.avg("purity").alias("purity")), "url_filter")
+        groups = branches.groupBy(*siblings).agg(*sums("all_"), F.avg("purity").alias("all_purity"))
+        usual = smooth(F.col("all_blocked"), F.col("all_labelled"), F.col("all_purity"))
         error = F.sqrt(F.col("usual") * (1 - F.col("usual")) / F.greatest("labelled", F.lit(1)))
         alike = F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - F.col("usual")) <= ALIKE * error
-        rare = F.col("pages") < RAREST_SHARE * F.sum("pages").over(siblings)
-        named = branches.withColumn("usual", usual).withColumn("branch", F.when((F.col("labelled") == 0) | rare | alike, "*").otherwise(F.col("segment")))
-        merged = Window.partitionBy("host", "template", "branch")
-        towards = F.when(F.sum("labelled").over(siblings) > 0, F.col("usual")).otherwise(F.col("purity"))
-        named = named.select(
-            "host", "template", "segment", "branch", smooth(F.sum("blocked").over(merged), F.sum("labelled").over(merged), towards).alias("branch_purity")
+        rare = F.col("pages") < RAREST_SHARE * F.col("all_pages")
+        branch = F.when((F.col("labelled") == 0) | rare | alike, "*").otherwise(F.col("segment"))
+        named = saved(branches.join(groups, siblings).withColumn("usual", usual).withColumn("branch", branch), "url_filter")
+        merged = named.groupBy(*siblings, "branch").agg(*sums("merged_"))
+        towards = F.when(F.col("all_labelled") > 0, F.col("usual")).otherwise(F.col("purity"))
+        named = named.join(merged, [*siblings, "branch"]).select(
+            *siblings, "segment", "branch", smooth(F.col("merged_blocked"), F.col("merged_labelled"), towards).alias("branch_purity")
         )
         tree = (
             tree.withColumn("segment", segment)
-            .join(named, ["host", "template", "segment"])
+            .join(named, [*siblings, "segment"])
             .withColumn("template", F.concat("template", F.lit("/"), "branch"))
             .withColumn("purity", F.col("branch_purity"))
             .drop("segment", "branch", "branch_purity")
