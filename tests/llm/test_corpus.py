@@ -55,6 +55,23 @@ def test_components_match_all_pairs(docs):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
 
 
+def test_links_between_edited_copies_are_found(spark):
+    """Each pair of copies is too far from the original and from other pairs, and most of its table cells hold them all."""
+    dice, original = random.Random(11), [f"w{k}" for k in range(200)]
+    rows = [(0, " ".join(original))]
+    for pair in range(60):
+        places = dice.sample(range(200), 8)
+        for one in range(2):
+            words = list(original)
+            for place in places[:4]:
+                words[place] = f"both{pair}at{place}"
+            for place in places[4 + 2 * one : 6 + 2 * one]:
+                words[place] = f"one{pair}at{place}"
+            rows.append((1 + 2 * pair + one, " ".join(words)))
+    got = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"), width=1, percent=95).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: k - (k > 0 and k % 2 == 0) for k in range(121)}
+
+
 def test_one_text_of_each_group_stays(docs):
     left = without_near_duplicates(docs, width=3, percent=85)
     assert left.columns == docs.columns
