@@ -18,8 +18,14 @@ from delaylens.llm.storage import saved, without
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents in which no language can be told: those without text or letters."""
-    found = predict_languages(docs, learn_languages(docs))
+    """Leave out documents in which no language can be told: those without text or letters.
+
+    If no document has a ``lang`` to learn from, all documents with letters stay.
+    """
+    model = learn_languages(docs)
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(docs, model)
     return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
