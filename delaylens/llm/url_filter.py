@@ -1,8 +1,8 @@
 """Judge URLs by given rules and, where none fits, by the path templates of their hosts.
 
-The paths of each host form a tree. Variable segments, such as numbers and values that hardly any page
-shares, become wildcards, and branches whose labelled pages are blocked about as often as those of their siblings are
-merged into one. A template, a way from the root to a branch, is rejected if enough of its labelled pages are
+The paths of each host form a tree. Numbers become wildcards, and so do branches without labelled pages and those whose
+labelled pages are blocked about as often as those of their siblings. A branch with other labels stays apart, however
+few pages it has. A template, a way from the root to a branch, is rejected if enough of its labelled pages are
 blocked. Shares of few pages are smoothed towards the parent branch, and those of hosts towards all hosts that
 have the same first segment. The pages that rules decide are the labels.
 """
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from delaylens.llm.storage import saved
 
 DEPTH = 3
-RAREST_SHARE = 0.01
 SMOOTHING = 10.0
 # Branches are alike if their shares differ by less than this many standard errors.
 ALIKE = 2.0
@@ -71,7 +70,7 @@ def template_purity(pages: DataFrame) -> DataFrame:
     blocked = (F.col("verdict") == "block").cast("long")
     shapes = saved(
         pages.groupBy("host", "segments").agg(
-            F.count("*").alias("pages"), F.count("verdict").alias("labelled"), F.coalesce(F.sum(blocked), F.lit(0)).alias("blocked")
+            F.count("verdict").alias("labelled"), F.coalesce(F.sum(blocked), F.lit(0)).alias("blocked")
         ),
         "url_filter",
     )
@@ -81,7 +80,7 @@ def template_purity(pages: DataFrame) -> DataFrame:
     starts = starts.crossJoin(total).select("start", smooth(F.col("b"), F.col("n"), F.col("overall")).alias("purity"))
     tree = shapes.join(starts, F.col("segments")[0] == F.col("start")).drop("start").withColumn("template", F.lit(""))
     siblings = ["host", "template"]
-    sums = lambda prefix: (F.sum(c).alias(prefix + c) for c in ("pages", "labelled", "blocked"))
+    sums = lambda prefix: (F.sum(c).alias(prefix + c) for c in ("labelled", "blocked"))
     for depth in range(DEPTH):
         # Sums by branch, then by sibling group, are joined back to the branches: no host's branches meet in one task.
         segment = F.col("segments")[depth]
@@ -90,8 +89,7 @@ def template_purity(pages: DataFrame) -> DataFrame:
         usual = smooth(F.col("all_blocked"), F.col("all_labelled"), F.col("all_purity"))
         error = F.sqrt(F.col("usual") * (1 - F.col("usual")) / F.greatest("labelled", F.lit(1)))
         alike = F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - F.col("usual")) <= ALIKE * error
-        rare = F.col("pages") < RAREST_SHARE * F.col("all_pages")
-        branch = F.when((F.col("labelled") == 0) | rare | alike, "*").otherwise(F.col("segment"))
+        branch = F.when((F.col("labelled") == 0) | alike, "*").otherwise(F.col("segment"))
         named = saved(branches.join(groups, siblings).withColumn("usual", usual).withColumn("branch", branch), "url_filter")
         merged = named.groupBy(*siblings, "branch").agg(*sums("merged_"))
         towards = F.when(F.col("all_labelled") > 0, F.col("usual")).otherwise(F.col("purity"))

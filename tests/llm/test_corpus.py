@@ -144,3 +144,11 @@ def test_url_rules_and_templates(spark):
     got = {r.url: r for r in judge_urls(pages, rules).collect()}
     assert {u: (got[u].host, got[u].path, got[u].rule, got[u].verdict) for u in urls} == urls
     assert got["http://new.net/en/7"].verdict == "allow"
+
+
+def test_few_blocked_pages_do_not_block_their_siblings(spark):
+    rules = [UrlRule("allow", "com", "/fr/"), UrlRule("block", "com", "/de/")]
+    counts = {"fr": 1000, "de": 15, "en": 1000}
+    urls = [(f"http://a.com/{start}/{k}",) for start, n in counts.items() for k in range(n)]
+    got = judge_urls(spark.createDataFrame(urls, "url string"), rules).groupBy(F.split("path", "/")[1], "verdict").count().collect()
+    assert {tuple(r) for r in got} == {("fr", "allow", 1000), ("de", "block", 15), ("en", "allow", 1000)}
