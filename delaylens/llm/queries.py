@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +13,13 @@ from delaylens.llm.languages import learn_languages, predict_languages
 from delaylens.llm.mixing import mix_sources
 from delaylens.llm.near_duplicates import near_duplicate_components
 from delaylens.llm.quality import judge_quality, learn_quality
+from delaylens.llm.repeated_lines import without_repeated_lines
 from delaylens.llm.ring_shards import assign_shards
 from delaylens.llm.secret_scan import RULES, find_secrets, joined_spans
 from delaylens.llm.toxicity import learn_toxicity, score_toxicity
+from delaylens.llm.storage import saved
 from delaylens.llm.url_filter import UrlRule, judge_urls
+from delaylens.llm.vector_codes import compress_vectors
 from delaylens.llm.web_archive import archive_folder, read_archive, write_archive
 
 
@@ -115,3 +119,20 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on the URL of every page."""
     judged = judge_urls(_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document repeat in others and go, and a digest of what stays."""
+    left = without_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"), shortest=20, at_least=3)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """An eight-byte code for every embedding, with its error, that of its label, and a digest of the codebooks."""
+    coded, codebooks = compress_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    coded = saved(coded, "vector_codes")
+    by_label = saved(coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "vector_codes")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
