@@ -2,21 +2,42 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylens.session import run_dir
 
+# Lets Spark remove the shuffle files of a query as soon as the query has ended.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def saved(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to a new folder under ``spark.checkpoint.dir`` and read it back.
 
     The result starts from files that every executor can reach, so nothing before it is computed again,
-    also not after an executor is lost.
+    also not after an executor is lost. Shuffle files that the write has made are removed with its end.
     """
-    path = run_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path, before = run_dir(spark, name), spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``saved`` has returned and that nothing reads any more."""
+    for table in tables:
+        path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def row_key(*columns: str | Column) -> Column:

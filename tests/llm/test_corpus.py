@@ -152,3 +152,15 @@ def test_few_blocked_pages_do_not_block_their_siblings(spark):
     urls = [(f"http://a.com/{start}/{k}",) for start, n in counts.items() for k in range(n)]
     got = judge_urls(spark.createDataFrame(urls, "url string"), rules).groupBy(F.split("path", "/")[1], "verdict").count().collect()
     assert {tuple(r) for r in got} == {("fr", "allow", 1000), ("de", "block", 15), ("en", "allow", 1000)}
+
+
+def test_long_texts_of_one_kind_are_told_apart(spark):
+    """Long texts over few words share many shingles, but only the edited copy is near enough."""
+    texts = [_text(seed, 6000) for seed in (1, 2, 3)]
+    copy = [*texts[0][:5900], *_text(9, 100)]
+    rows = [(k, " ".join(words)) for k, words in enumerate([*texts, copy])]
+    got = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"), width=1, percent=85).collect()
+    sets = [set(text.split()) for _, text in rows]
+    linked = lambda a, b: 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+    assert [linked(0, k) for k in (1, 2, 3)] == [False, False, True]
+    assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 1, 2: 2, 3: 0}
