@@ -1,24 +1,25 @@
 """Judge URLs by given rules and, where none fits, by the path templates of their hosts.
 
-The paths of each host form a tree. Numbers become wildcards, and so do branches without labelled pages and those whose
-labelled pages are blocked about as often as those of their siblings. A branch with other labels stays apart, however
-few pages it has. A template, a way from the root to a branch, is rejected if enough of its labelled pages are
-blocked. Shares of few pages are smoothed towards the parent branch, and those of hosts towards all hosts that
-have the same first segment. The pages that rules decide are the labels.
+The paths of each host form a tree. Numbers become wildcards, and so do branches that are blocked about as often as their
+siblings. What a branch is expected to be comes from its labelled pages and, as long as these are few, from its parent, or at
+the top from pages of all hosts that start with the same segment. So a branch without labels has an expectation too, and
+stays apart if that is unlike its siblings'. A template, a way from the root to a branch, is rejected if enough of its
+pages are expected to be blocked. The pages that rules decide are the labels.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylens.llm.storage import saved
 
-DEPTH = 3
+# An expectation counts as much as this many labelled pages.
 SMOOTHING = 10.0
-# Branches are alike if their shares differ by less than this many standard errors.
+# A branch is like its siblings if it differs from them by less than this many standard errors.
 ALIKE = 2.0
 
 
@@ -48,7 +49,7 @@ def url_path(url: str) -> Column:
 
 def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     """The longest rule that fits, as a struct of ``name`` and ``verdict``, or null."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<name:string,verdict:string>")
     for rule in sorted(rules, key=lambda r: (len(r.name), r.name)):
         fits = ((host == rule.host) | host.endswith("." + rule.host)) & path.startswith(rule.path)
         found = F.when(fits, F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))).otherwise(found)
@@ -56,9 +57,8 @@ def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
 
 
 def path_segments(path: Column) -> Column:
-    """The first DEPTH segments of a path, with runs of digits as ``{n}``; missing ones are empty."""
-    parts = F.split(F.regexp_replace(F.regexp_replace(path, "^/", ""), "[0-9]+", "{n}"), "/")
-    return F.transform(F.sequence(F.lit(0), F.lit(DEPTH - 1)), lambda k: F.coalesce(F.get(parts, k), F.lit("")))
+    """The segments of a path, with runs of digits as ``{n}``."""
+    return F.split(F.regexp_replace(F.regexp_replace(path, "^/", ""), "[0-9]+", "{n}"), "/")
 
 
 def template_purity(pages: DataFrame) -> DataFrame:
@@ -74,36 +74,45 @@ def template_purity(pages: DataFrame) -> DataFrame:
         ),
         "url_filter",
     )
-    smooth = lambda blocked, labelled, towards: (blocked + SMOOTHING * towards) / (labelled + SMOOTHING)
+    smooth = lambda blocked, labelled, towards: (F.col(blocked) + SMOOTHING * F.col(towards)) / (F.col(labelled) + SMOOTHING)
     total = shapes.agg(((F.sum("blocked") + 1) / (F.sum("labelled") + 2)).alias("overall"))
     starts = shapes.groupBy(F.col("segments")[0].alias("start")).agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("n"))
-    starts = starts.crossJoin(total).select("start", smooth(F.col("b"), F.col("n"), F.col("overall")).alias("purity"))
+    starts = starts.crossJoin(total).select("start", smooth("b", "n", "overall").alias("purity"))
     tree = shapes.join(starts, F.col("segments")[0] == F.col("start")).drop("start").withColumn("template", F.lit(""))
-    siblings = ["host", "template"]
+    siblings, depth, parts = ["host", "template"], 0, []
     sums = lambda prefix: (F.sum(c).alias(prefix + c) for c in ("labelled", "blocked"))
-    for depth in range(DEPTH):
+    while not depth or not tree.isEmpty():
         # Sums by branch, then by sibling group, are joined back to the branches: no host's branches meet in one task.
-        segment = F.col("segments")[depth]
-        branches = saved(tree.groupBy(*siblings, segment.alias("segment")).agg(*sums(""), F.avg("purity").alias("purity")), "url_filter")
+        segment = F.coalesce(F.get("segments", F.lit(depth)), F.lit(""))
+        branches = tree.groupBy(*siblings, segment.alias("segment")).agg(*sums(""), F.avg("purity").alias("purity"))
+        branches = saved(branches.withColumn("expected", smooth("blocked", "labelled", "purity")), "url_filter")
         groups = branches.groupBy(*siblings).agg(*sums("all_"), F.avg("purity").alias("all_purity"))
-        usual = smooth(F.col("all_blocked"), F.col("all_labelled"), F.col("all_purity"))
-        error = F.sqrt(F.col("usual") * (1 - F.col("usual")) / F.greatest("labelled", F.lit(1)))
-        alike = F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - F.col("usual")) <= ALIKE * error
-        branch = F.when((F.col("labelled") == 0) | alike, "*").otherwise(F.col("segment"))
-        named = saved(branches.join(groups, siblings).withColumn("usual", usual).withColumn("branch", branch), "url_filter")
-        merged = named.groupBy(*siblings, "branch").agg(*sums("merged_"))
-        towards = F.when(F.col("all_labelled") > 0, F.col("usual")).otherwise(F.col("purity"))
+        groups = groups.select(*siblings, smooth("all_blocked", "all_labelled", "all_purity").alias("usual"))
+        error = F.sqrt(F.col("usual") * (1 - F.col("usual")) / (F.col("labelled") + SMOOTHING))
+        alike = F.abs(F.col("expected") - F.col("usual")) <= ALIKE * error
+        named = saved(branches.join(groups, siblings).withColumn("branch", F.when(alike, "*").otherwise(F.col("segment"))), "url_filter")
+        merged = named.groupBy(*siblings, "branch").agg(*sums("merged_"), F.avg("purity").alias("merged_purity"))
         named = named.join(merged, [*siblings, "branch"]).select(
-            *siblings, "segment", "branch", smooth(F.col("merged_blocked"), F.col("merged_labelled"), towards).alias("branch_purity")
+            *siblings,
+            "segment",
+            "branch",
+            smooth("merged_blocked", "merged_labelled", "merged_purity").alias("branch_purity"),
+            ((F.col("merged_blocked") > 0) & (F.col("merged_blocked") < F.col("merged_labelled"))).alias("mixed"),
         )
-        tree = (
+        depth += 1
+        tree = saved(
             tree.withColumn("segment", segment)
             .join(named, [*siblings, "segment"])
             .withColumn("template", F.concat("template", F.lit("/"), "branch"))
             .withColumn("purity", F.col("branch_purity"))
-            .drop("segment", "branch", "branch_purity")
+            # Only what follows in a branch with both kinds of labels can tell its pages apart.
+            .withColumn("goes_on", F.col("mixed") & (F.size("segments") > depth))
+            .drop("segment", "branch", "branch_purity", "mixed"),
+            "url_filter",
         )
-    return tree.select("host", "segments", "template", "purity")
+        parts.append(tree.where("not goes_on").select("host", "segments", "template", "purity"))
+        tree = tree.where("goes_on").drop("goes_on")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], purest: float = 0.5) -> DataFrame:

@@ -143,7 +143,18 @@ def test_url_rules_and_templates(spark):
     pages = spark.createDataFrame([(u, "x") for u in [*urls, *labelled, *unknown]], "url string, host string")
     got = {r.url: r for r in judge_urls(pages, rules).collect()}
     assert {u: (got[u].host, got[u].path, got[u].rule, got[u].verdict) for u in urls} == urls
-    assert got["http://new.net/en/7"].verdict == "allow"
+    assert {u: got[u].verdict for u in unknown} == unknown
+
+
+def test_deep_paths_are_told_apart(spark):
+    """Labels that differ in the fifth segment only, a host without labels, and tables without pages or labels."""
+    rules = [UrlRule("block", "a.com", "/x/1/y/2/bad/0"), UrlRule("allow", "a.com", "/x/1/y/2/good/0")]
+    urls = [f"http://a.com/x/1/y/2/{kind}/{start}{k}" for kind in ("bad", "good") for start in (0, 1) for k in range(40)]
+    pages = spark.createDataFrame([(u,) for u in [*urls, "http://b.com/q/7"]], "url string")
+    got = {r.url: r.verdict for r in judge_urls(pages, rules).collect()}
+    assert {u: v for u, v in got.items() if "a.com" in u} == {u: "block" if "bad" in u else "allow" for u in urls}
+    assert judge_urls(pages.limit(0), rules).count() == 0
+    assert {r.verdict for r in judge_urls(pages, []).collect()} <= {"allow", "block"}
 
 
 def test_few_blocked_pages_do_not_block_their_siblings(spark):
