@@ -74,10 +74,10 @@ def roc_curve(scored: DataFrame, label: str = LABEL, score: str = SCORE) -> Data
     return origin.unionByName(pts).orderBy("point")
 
 
-def confusion_counts(scored: DataFrame, label: str = LABEL, pred: str = PRED) -> DataFrame:
-    """One row with tn, fp, fn, tp."""
+def confusion_counts(scored: DataFrame, label: str = LABEL, pred: str = PRED, keys: list[str] | None = None) -> DataFrame:
+    """One row with tn, fp, fn, tp, or one per ``keys`` group."""
     y, p = F.col(label), F.col(pred)
-    return scored.agg(
+    return (scored.groupBy(*keys) if keys else scored).agg(
         F.count(F.when((y == 0) & (p == 0), 1)).alias("tn"),
         F.count(F.when((y == 0) & (p == 1), 1)).alias("fp"),
         F.count(F.when((y == 1) & (p == 0), 1)).alias("fn"),
@@ -97,17 +97,18 @@ def _ratio0(a, b):
     return F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
 
 
-def classification_report(scored: DataFrame, label: str = LABEL, pred: str = PRED) -> DataFrame:
+def classification_report(scored: DataFrame, label: str = LABEL, pred: str = PRED, keys: list[str] | None = None) -> DataFrame:
     """Precision, recall, F1 and support for 'On-Time' (0) and 'Delayed' (1), then
-    accuracy, macro and weighted averages. Zero denominators give 0."""
-    c = confusion_counts(scored, label, pred)
+    accuracy, macro and weighted averages, for each ``keys`` group if given. Zero denominators give 0."""
+    keys = keys or []
+    c = confusion_counts(scored, label, pred, keys)
     tn, fp, fn, tp = (F.col(x) for x in ("tn", "fp", "fn", "tp"))
     n = tn + fp + fn + tp
     p0, r0 = _ratio0(tn, tn + fn), _ratio0(tn, tn + fp)
     p1, r1 = _ratio0(tp, tp + fp), _ratio0(tp, tp + fn)
     s0, s1 = tn + fp, fn + tp
     m = c.select(
-        p0.alias("p0"), r0.alias("r0"), _ratio0(2 * p0 * r0, p0 + r0).alias("f0"), s0.alias("s0"),
+        *keys, p0.alias("p0"), r0.alias("r0"), _ratio0(2 * p0 * r0, p0 + r0).alias("f0"), s0.alias("s0"),
         p1.alias("p1"), r1.alias("r1"), _ratio0(2 * p1 * r1, p1 + r1).alias("f1_"), s1.alias("s1"),
         _ratio0(tn + tp, n).alias("acc"), n.alias("n"),
     )
@@ -130,7 +131,7 @@ def classification_report(scored: DataFrame, label: str = LABEL, pred: str = PRE
             (F.col("f0") + F.col("f1_")) / 2, F.col("n")),
         row("weighted avg", w("p0", "p1"), w("r0", "r1"), w("f0", "f1_"), F.col("n")),
     )
-    return m.select(F.explode(rows).alias("r")).select("r.*")
+    return m.select(*keys, F.explode(rows).alias("r")).select(*keys, "r.*")
 
 
 def probability_histogram(scored: DataFrame, bins: int = 30, label: str = LABEL, score: str = SCORE) -> DataFrame:

@@ -137,12 +137,14 @@ def cross_validate(train: DataFrame, settings: ModelSettings, names: list[str] =
     return aucs.groupBy("model").agg(F.avg("auc").alias("cv_auc")).orderBy(order)
 
 
-def pick_best(metrics: DataFrame) -> DataFrame:
-    """Mark the highest holdout ``auc`` as best; ties go to the earlier model in
-    ``MODEL_NAMES`` (forest, then boosting)."""
+def pick_best(metrics: DataFrame, select_by: str = "auc") -> DataFrame:
+    """Mark the highest ``select_by`` (holdout ``auc`` or cross-validated ``cv_auc``) as best;
+    ties go to the earlier model in ``MODEL_NAMES`` (forest, then boosting)."""
+    if select_by not in ("auc", "cv_auc"):
+        raise ValueError(f"a model is chosen by auc or cv_auc, not {select_by!r}")
     order = F.array_position(F.array(*[F.lit(n) for n in MODEL_NAMES]), F.col("model"))
     ranked = metrics.withColumn("_pos", order)
-    best = ranked.orderBy(F.col("auc").desc_nulls_last(), "_pos").limit(1).select(F.col("model").alias("_best"))
+    best = ranked.orderBy(F.col(select_by).desc_nulls_last(), "_pos").limit(1).select(F.col("model").alias("_best"))
     return ranked.crossJoin(best).withColumn("is_best", F.col("model") == F.col("_best")).drop("_best").orderBy(
         "_pos"
     ).drop("_pos")

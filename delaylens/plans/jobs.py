@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delaylens.operators import breakdowns, exploration, joins, quality, reports, sketches
+from delaylens.operators import breakdowns, cleaning, exploration, joins, quality, reports, sketches
 from delaylens.session import run_dir
 from delaylens.sources import loading
 from delaylens.sources.tables import read_table
@@ -231,3 +231,18 @@ def supplier_delay_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_overrun_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     sh, r = _tables(spark, tables_dir, "shipments", "routes")
     return sketches.route_overrun_quantiles(sh, r)
+
+
+def mode_switch_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.mode_switch_savings(*_tables(spark, tables_dir, "shipments", "routes"))
+
+
+def clean_shipment_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the three tables with one spelling for each text value and without repeated rows
+    under a fresh run folder; returns the shipments."""
+    out = run_dir(spark, "clean_shipment_tables")
+    for name in ("suppliers", "routes", "shipments"):
+        (table,) = _tables(spark, tables_dir, name)
+        cleaning.spelling_changes(table).write.parquet(f"{out}/spellings/{name}")
+        cleaning.unified_rows(table, spark.read.parquet(f"{out}/spellings/{name}")).write.parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/shipments")

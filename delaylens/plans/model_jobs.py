@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from delaylens.operators import exploration, features, joins, models, risk, sampling, scoring
+from delaylens.operators import drift, exploration, features, joins, models, risk, sampling, scoring
 from delaylens.plans.modelling import model_run
 from delaylens.session import run_dir
 from delaylens.sources import exports
@@ -126,10 +126,9 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = model_run(spark, tables_dir)
     metrics = models.pick_best(run.holdout_auc().withColumn("cv_auc", F.lit(None).cast("double")))
     best = metrics.where("is_best").select(F.col("model").alias("best_model"), "auc")
-    imp = feature_importance(spark, tables_dir).orderBy(F.desc("importance"), "feature").limit(1)
-    top = spark.createDataFrame([(1,)], "k int").join(imp, how="left").select(
-        F.col("feature").alias("top_predictor"), F.col("importance").alias("top_importance")
-    )
+    name = run.best_name()
+    ranked = models.feature_importance(run.model(name), name)
+    top = spark.createDataFrame(ranked[:1] or [(None, None)], "top_predictor string, top_importance double")
     savings = risk.early_warning_savings(score_shipments(spark, tables_dir)).select("caught_early", "savings")
     lift = exploration.risk_factor_lift(*_star(spark, tables_dir)).where(
         F.col("risk_factor") == "port_congestion"
@@ -168,12 +167,14 @@ def delay_prediction_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- open shipments ----------------------------------------------------------------------------
 
-def pending_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _open_star(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    return [read_table(spark, tables_dir, t) for t in ("pending_shipments", "suppliers", "routes")]
+
+
+def pending_scores(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = scoring.KEPT) -> DataFrame:
     """Open shipments joined to both dimensions and scored by the selected model."""
     run = model_run(spark, tables_dir)
-    pending = read_table(spark, tables_dir, "pending_shipments")
-    su, r = read_table(spark, tables_dir, "suppliers"), read_table(spark, tables_dir, "routes")
-    return scoring.score_open_shipments(pending, su, r, run.encoder, run.scaler, run.best_model())
+    return scoring.score_open_shipments(*_open_star(spark, tables_dir), run.encoder, run.scaler, run.best_model(), keep)
 
 
 def score_pending_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,3 +197,43 @@ def pending_risk_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
     s = pending_scores(spark, tables_dir)
     dist = risk.risk_distribution(s.withColumn("is_delayed", F.lit(None).cast("int")))
     return dist.select("risk_level", "shipments", "avg_prob")
+
+
+def pending_value_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier: open shipments, their order value, and that value weighted by the delay probability."""
+    scored = pending_scores(spark, tables_dir, ("supplier_id", "order_value"))
+    at_risk = F.col("delay_probability") * F.col("order_value").cast("double")
+    return scored.groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("open_shipments"), F.sum("order_value").alias("open_order_value"), F.sum(at_risk).alias("value_at_risk")
+    )
+
+
+def pending_risk_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per open shipment, the up to three features that raise its delay risk most by the logistic regression."""
+    run = model_run(spark, tables_dir)
+    rows = scoring.open_features(scoring.join_open_shipments(*_open_star(spark, tables_dir)), run.encoder, ("shipment_id", "supplier_id"))
+    return scoring.risk_reasons(rows, dict(models.coefficients(run.model("logistic_regression"))), run.scaler)
+
+
+def pending_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model feature, how far open shipments differ from the delivered ones that the model learned from."""
+    run = model_run(spark, tables_dir)
+    rows = scoring.open_features(scoring.join_open_shipments(*_open_star(spark, tables_dir)), run.encoder)
+    return drift.feature_drift(run.table().select("features"), rows.select("features"))
+
+
+def reroute_pending_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each open shipment at high risk, the route between the same cities with the lowest delay probability."""
+    run = model_run(spark, tables_dir)
+    pending, suppliers, routes = _open_star(spark, tables_dir)
+    joined = scoring.join_open_shipments(pending, suppliers, routes, ("origin_city", "dest_city"))
+    scored = scoring.score_joined(joined, run.encoder, run.scaler, run.best_model(), tuple(joined.columns))
+    high = scored.where("risk_level = 'High'").drop("predicted_delay", "risk_level")
+    # Numbered rows are written once, as they get other numbers when computed again.
+    path = f"{run_dir(spark, 'reroute_pending_shipments')}/high_risk"
+    high.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    high = spark.read.parquet(path)
+    better = scoring.better_routes(high, routes, run.encoder, run.scaler, run.best_model())
+    return high.join(better, "row", "left").select(
+        "shipment_id", "supplier_id", "route_id", "delay_probability", "new_route_id", "new_delay_probability"
+    )

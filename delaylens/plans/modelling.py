@@ -171,7 +171,11 @@ class ModelRun:
             _mark(self.spark, path)
         return self.spark.read.parquet(path)
 
-    def best_name(self) -> str:
+    def best_name(self, select_by: str = "auc") -> str:
+        """The best model by holdout AUC or, after cross-validation, by ``cv_auc``."""
+        if select_by != "auc":
+            return self.compare(select_by).where("is_best").first().model
+
         def load(path):
             metrics = self.holdout_auc().withColumn("cv_auc", F.lit(None).cast("double"))
             return models.pick_best(metrics).where("is_best").first().model
@@ -190,9 +194,9 @@ class ModelRun:
             _mark(self.spark, path)
         return self.spark.read.parquet(f"{path}/data")
 
-    def compare(self) -> DataFrame:
+    def compare(self, select_by: str = "auc") -> DataFrame:
         metrics = self.holdout_auc().join(self.cross_validate(), "model")
-        return models.pick_best(metrics.select("model", "auc", "cv_auc"))
+        return models.pick_best(metrics.select("model", "auc", "cv_auc"), select_by)
 
     # --- scoring ---------------------------------------------------------------------------
     def scored_test(self, name: str | None = None) -> DataFrame:
