@@ -27,8 +27,11 @@ from delaylens.llm.words import Words, mix, split_words
 WALKS = 32
 SAMPLED_STEPS = 3
 EDIT_SHARE = 0.15
-# Items with fewer words are left out: they stand in many clean texts by chance.
+# Items with fewer words are found word for word only.
 SHORTEST_ITEM = 8
+# Still shorter ones stand in many clean texts by chance. Scripts without spaces are measured in characters.
+FEWEST_WORDS = 3
+FEWEST_LETTERS = 10
 # Items are looked up in blocks of this many, each with a pass over the documents, so an index stays below 100 MB.
 ITEMS_AT_ONCE = 50_000
 _PAIR_BITS = 22
@@ -146,13 +149,52 @@ def _pair_places(words: np.ndarray) -> np.ndarray:
     return (pairs >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)
 
 
+def _plain(text: bytes) -> str:
+    """A text with one space between words and A-Z as a-z."""
+    return b" ".join(text.lower().split()).decode()
+
+
+class ShortItems:
+    """Finds items of a few words, word for word, all of them in one pass over a text."""
+
+    def __init__(self, items: dict[str, list[int]]) -> None:
+        self.items, self.finder = items, None
+
+    @staticmethod
+    def fits(text: str) -> bool:
+        """Whether an item is long enough to be searched for."""
+        return text.count(" ") + 1 >= FEWEST_WORDS or sum(not c.isascii() for c in text) >= FEWEST_LETTERS
+
+    def __getstate__(self) -> dict:
+        return {"items": self.items, "finder": None}
+
+    def matches(self, text: bytes) -> list[tuple[int, int, int, int]]:
+        """``(item, first word, words, edits)`` of the first copy of each item, by its number in the index."""
+        if self.finder is None:
+            import ahocorasick  # only benchmarks with short items need it
+
+            self.finder = ahocorasick.Automaton()
+            for item, numbers in self.items.items():
+                self.finder.add_word(item, (item, numbers))
+            self.finder.make_automaton()
+        text, found = _plain(text), {}
+        for last, (item, numbers) in self.finder.iter(text):
+            first = last - len(item) + 1
+            # Words written in ASCII letters don't match parts of words.
+            inside = (item[0].isascii() and text[first - 1 : first].strip()) or (item[-1].isascii() and text[last + 1 : last + 2].strip())
+            if not inside:
+                place = text.count(" ", 0, first), item.count(" ") + 1
+                found |= {number: (number, *place, 0) for number in numbers if number not in found}
+        return list(found.values())
+
+
 def _item_blocks(benchmark: DataFrame) -> Iterator[ItemIndex]:
     """The items of ``benchmark`` (``item_id``, ``text``) as indexes of bounded size."""
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
     blocks = -(-items.count() // ITEMS_AT_ONCE)
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").toArrow().combine_chunks()
-        ids, words = [], []
+        ids, words, short, short_ids = [], [], {}, []
         for chunk in split_words(part["text"].combine_chunks()) if part.num_rows else ():
             hashes = chunk.hashes()
             for k in range(chunk.n_texts):
@@ -160,21 +202,34 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[ItemIndex]:
                 if len(item) >= SHORTEST_ITEM:
                     ids.append(part["item_id"][chunk.first_row + k].as_py())
                     words.append(item)
-        yield ItemIndex(ids, words)
+                elif ShortItems.fits(text := _plain(part["text"][chunk.first_row + k].as_py().encode())):
+                    short.setdefault(text, []).append(len(short_ids))
+                    short_ids.append(part["item_id"][chunk.first_row + k].as_py())
+        # Short items are numbered after the others.
+        index = ItemIndex(ids, words)
+        index.short = ShortItems({text: [len(ids) + k for k in numbers] for text, numbers in short.items()})
+        index.ids = [*ids, *short_ids]
+        yield index
 
 
 def _matches_in(column: pa.Array, index: ItemIndex) -> Iterator[tuple[int, list[tuple[int, int, int, int]]]]:
     """Row and matches of every text that holds an item."""
     for chunk in split_words(column):
-        for text, found in index.matches(chunk).items():
-            yield chunk.first_row + text, found
+        found = index.matches(chunk)
+        for k in range(chunk.n_texts) if index.short.items else ():
+            if copies := index.short.matches(chunk.data[chunk.text_at[k] : chunk.text_at[k + 1]].tobytes()):
+                found[k] = [*found.get(k, []), *copies]
+        for text, items in found.items():
+            yield chunk.first_row + text, items
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every item of ``benchmark`` (``item_id``, ``text``) found in ``documents`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``item_id``, ``first_word`` and ``n_words`` of the best window (words counted from 0) and
-    its ``edits``. Items with fewer than SHORTEST_ITEM words and null or empty texts match nothing.
+    its ``edits``. Items with fewer than SHORTEST_ITEM words are found word for word only, and those with fewer than
+    FEWEST_WORDS only if they have FEWEST_LETTERS characters outside ASCII, as in scripts without spaces. Null and empty texts
+    match nothing.
     """
     schema = "doc_id long, item_id long, first_word long, n_words long, edits long"
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

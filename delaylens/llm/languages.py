@@ -1,6 +1,6 @@
 """Language identification with one Bloom filter table for all languages.
 
-Every slot of the table is a bit mask with one bit for each language. An n-gram that is typical of a language sets that
+Every slot of the table is a bit mask with one bit for each language, in words of 64. An n-gram that is typical of a language sets that
 language's bit in a few slots, and the AND of the same slots later returns all languages that contain the n-gram.
 Of a text's n-grams, the share found in each language is counted, corrected for the share that a filter returns by
 chance, and the language with the highest share is the answer.
@@ -24,9 +24,7 @@ UNKNOWN = "und"
 GRAM_BYTES = (3, 4)
 SLOT_BITS = 20
 HASHES = 3
-MOST_LANGUAGES = 64
-# Of each language, this many of its most frequent n-grams enter the filter.
-GRAMS_PER_LANGUAGE = 20_000
+WORD = 64
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -70,22 +68,22 @@ class LanguageFilter:
     @staticmethod
     def build(grams: dict[str, np.ndarray]) -> LanguageFilter:
         names = sorted(grams)
-        slots = np.zeros(1 << SLOT_BITS, np.uint64)
+        slots = np.zeros((-(-len(names) // WORD), 1 << SLOT_BITS), np.uint64)
         for k, name in enumerate(names):
             for at in _slots(grams[name]):
-                slots[at] |= np.uint64(1 << k)
-        filled = [(slots >> np.uint64(k) & np.uint64(1)).mean() for k in range(len(names))]
+                slots[k // WORD, at] |= np.uint64(1 << k % WORD)
+        filled = [(slots[k // WORD] >> np.uint64(k % WORD) & np.uint64(1)).mean() for k in range(len(names))]
         return LanguageFilter(names, slots, np.array(filled) ** HASHES)
 
     def shares(self, data: np.ndarray, text_at: np.ndarray) -> np.ndarray:
         """Of each text's n-grams, the share that each language contains, without chance finds."""
         hashes, text = gram_hashes(data, text_at)
-        found = np.full(len(hashes), np.uint64(0xFFFFFFFFFFFFFFFF))
+        found = np.full((len(self.slots), len(hashes)), np.uint64(0xFFFFFFFFFFFFFFFF))
         for at in _slots(hashes):
-            found &= self.slots[at]
+            found &= self.slots[:, at]
         n = len(text_at) - 1
         total = np.maximum(np.bincount(text, minlength=n), 1)
-        hits = [np.bincount(text, (found >> np.uint64(k)) & np.uint64(1), n) for k in range(len(self.names))]
+        hits = [np.bincount(text, (found[k // WORD] >> np.uint64(k % WORD)) & np.uint64(1), n) for k in range(len(self.names))]
         found_share = np.reshape(hits, (len(self.names), n)).T / total[:, None]
         return np.clip((found_share - self.chance) / (1 - self.chance), 0, 1)
 
@@ -105,20 +103,22 @@ def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
 
 
-def learn_languages(labelled: DataFrame, most_rows: int = 8_000) -> LanguageFilter:
-    """Fit a filter on the non-null ``text`` and ``lang`` of about ``most_rows`` rows, picked by a hash of the text.
+def learn_languages(labelled: DataFrame, rows_per_language: int = 2_000, grams_per_language: int = 20_000) -> LanguageFilter:
+    """Fit a filter on non-null ``text`` and ``lang``. Without any labelled row, it knows no language.
 
-    Without any labelled row, the filter knows no language. More than MOST_LANGUAGES languages are an error.
+    Of each language, about ``rows_per_language`` rows are used, picked by a hash of the text, or all if it has fewer, so a
+    rare language is learned however large the table is. The ``grams_per_language`` most frequent n-grams of each enter the
+    filter.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    share = min(1.0, most_rows / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    # One row for each language; their number bounds the filter, too.
+    sizes = F.broadcast(labelled.groupBy("lang").agg((F.lit(rows_per_language) / F.count("*")).alias("share")))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    sample = labelled.join(sizes, "lang").where(place < F.col("share")).select("text", "lang")
     counts = sample.mapInArrow(_gram_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    ranked = counts.withColumn("rank", rank).where(F.col("rank") <= GRAMS_PER_LANGUAGE).groupBy("lang").agg(F.collect_list("gram"))
+    ranked = counts.withColumn("rank", rank).where(F.col("rank") <= grams_per_language).groupBy("lang").agg(F.collect_list("gram"))
     grams = {row[0]: np.array(row[1], np.int64).view(np.uint64) for row in ranked.collect()}
-    if len(grams) > MOST_LANGUAGES:
-        raise ValueError(f"{len(grams)} languages; a slot has room for {MOST_LANGUAGES}")
     return LanguageFilter.build(grams)
 
 

@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylens.llm.storage import saved
@@ -107,6 +107,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     """Write a record for each of ``pages`` (``page_id``, ``url``, ``html``) to bundles in ``folder``; returns their INDEX.
 
     Of equal payloads of SMALLEST_SHARED bytes or more, the one with the largest page_id is stored, and the others revisit it.
+    If that id is repeated, the first url counts, and of equal rows one does.
     A null ``html`` is an empty payload. ``folder`` is a URI that pyarrow can write to and every executor can reach.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -115,13 +116,23 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     # Only payloads that occur twice are listed, so nearly all pages find no partner.
     shared = (
         rows.where(F.col("payload_bytes") >= SMALLEST_SHARED)
+        .groupBy("digest", "page_id")
+        .agg(F.count("*").alias("n"))
         .groupBy("digest")
-        .agg(F.max("page_id").alias("stored"), F.count("*").alias("n"))
+        .agg(F.max("page_id").alias("stored"), F.max_by("n", "page_id").alias("same_id"), F.sum("n").alias("n"))
         .where("n > 1")
         .drop("n")
     )
+    shared = saved(shared, "web_archive")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("stored")), F.col("stored"))
-    rows = rows.join(saved(shared, "web_archive"), "digest", "left").withColumn("refers_to", refers_to).drop("stored")
+    rows = rows.join(shared, "digest", "left").withColumn("refers_to", refers_to)
+    if not shared.where("same_id > 1").isEmpty():
+        # Ids should be unique, so few rows if any have to be put in order.
+        tied = (F.col("same_id") > 1) & (F.col("page_id") == F.col("stored"))
+        turn = F.row_number().over(Window.partitionBy("digest").orderBy("url"))
+        later = rows.where(tied).withColumn("refers_to", F.when(turn > 1, F.col("stored")))
+        rows = rows.where(~F.coalesce(tied, F.lit(False))).unionByName(later)
+    rows = rows.drop("stored", "same_id")
     rows = rows.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,8 +188,17 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
     return frames.mapInArrow(read, schema)
 
 
+def as_arrow_uri(uri: str) -> str:
+    """The name that pyarrow has for a folder of Hadoop's file systems; ``wasb`` and ``wasbs`` have none."""
+    for scheme, other in (("s3a://", "s3://"), ("s3n://", "s3://"), ("dbfs:/", "file:///dbfs/")):
+        if uri.startswith(scheme):
+            return other + uri.removeprefix(scheme).lstrip("/")
+    return "file:///" + uri.removeprefix("file:").lstrip("/") if uri.startswith("file:") else uri
+
+
 def archive_folder(pages: DataFrame) -> str:
     """A new folder for bundles under ``spark.checkpoint.dir``, as a full URI."""
     spark = pages.sparkSession
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(run_dir(spark, "warc"))
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().toString().replace("file:/", "file:///", 1).replace("file://///", "file:///")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return as_arrow_uri(files.makeQualified(path).toUri().toString())

@@ -13,7 +13,7 @@ from delaylens.llm.mixing import mix_sources
 from delaylens.llm.near_duplicates import near_duplicate_components, without_near_duplicates
 from delaylens.llm.ring_shards import assign_shards
 from delaylens.llm.url_filter import UrlRule, judge_urls
-from delaylens.llm.web_archive import archive_folder, read_archive, write_archive
+from delaylens.llm.web_archive import archive_folder, as_arrow_uri, read_archive, write_archive
 
 DOCS = "doc_id long, text string, source string, Shard string"
 
@@ -121,6 +121,32 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert {r.doc_id for r in without_benchmark_items(docs, benchmark).collect()} == {r[0] for r in clean}
 
 
+def test_short_items_are_found_word_for_word(spark):
+    chinese = "\u6c34\u5728\u4e00\u4e2a\u6807\u51c6\u5927\u6c14\u538b\u4e0b\u6cb8\u817e"
+    benchmark = spark.createDataFrame([(1, "Why is  water"), (2, "water"), (3, chinese), (4, "why is water"), (5, "")], "item_id long, text string")
+    texts = ["so why\nis WATER wet", "why is waterproof", "xwhy is water", "water", f"\u95ee{chinese}\u3002 x", None, "", chinese[:-1]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.first_word, r.n_words, r.edits) for r in benchmark_matches(docs, benchmark).collect()}
+    assert found == {(0, 1, 1, 3, 0), (0, 4, 1, 3, 0), (4, 3, 0, 1, 0)}
+    assert {r.doc_id for r in without_benchmark_items(docs, benchmark).collect()} == {1, 2, 3, 5, 6, 7}
+
+
+def test_archive_stores_one_of_rows_with_the_same_id(spark):
+    big = "x" * 2000
+    pages = [(9, "b", big), (9, "a", big), (9, "a", big), (1, "c", big), (9, "d", "other"), (9, "e", "other")]
+    folder = archive_folder(spark.range(1))
+    got = read_archive(write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), folder), folder).collect()
+    kinds = Counter((r.page_id, r.record_type, r.refers_to, r.payload_bytes) for r in got)
+    assert kinds == {(9, "response", None, 2000): 1, (9, "revisit", 9, 2000): 2, (1, "revisit", 9, 2000): 1, (9, "response", None, 5): 2}
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    assert read_archive(write_archive(none, folder), folder).count() == 0
+
+
+def test_archive_folders_have_a_name_in_arrow():
+    names = {"s3a://b/x": "s3://b/x", "file:/tmp/x": "file:///tmp/x", "file:///tmp/x": "file:///tmp/x", "dbfs:/x": "file:///dbfs/x", "hdfs://n/x": "hdfs://n/x"}
+    assert {k: as_arrow_uri(k) for k in names} == names
+
+
 def test_archive_round_trip(spark):
     big = "<p>é</p>" * 300
     pages = [(1, "http://a.example/1", big), (5, "http://a.example/\r\n5", big), (3, None, big), (2, "u", "small"), (4, "u", "small"), (None, "u", None)]
