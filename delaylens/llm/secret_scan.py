@@ -1,16 +1,17 @@
 """Find credentials in texts through an inverted index of trigrams.
 
-Every rule is a regular expression and, derived from its fixed parts, a Boolean query: alternatives of trigrams that a
-matching text must contain. The index lists, for each trigram that some query asks for, the texts that have it.
-Intersecting these lists leaves a few candidate texts for each rule, and only they meet the expression. A rule
-without fixed parts, such as a long run of hexadecimal digits, has no such query and scans all texts.
+Every rule is a regular expression, from which a Boolean query is derived: alternatives of trigrams that a matching text
+must contain. The index lists, for each trigram that some query asks for, the texts that have it. Intersecting these lists
+leaves a few candidate texts for each rule, and only they meet the expression. A rule without fixed parts, such as
+a long run of hexadecimal digits, has no such query and scans all texts.
 """
 
 from __future__ import annotations
 
-import itertools
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
+from re import _parser as regex_parser
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,47 +21,76 @@ from delaylens.llm.storage import row_key, saved, without
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A kind of secret. ``fixed`` is a part of ``pattern`` that every match contains, with letters in either case; it may hold
-    alternatives ``(a|b)`` and optional characters ``x?``. A match counts if its group ``group`` has ``shortest`` characters.
-    """
+    """A kind of secret. A match of ``pattern`` counts if its group ``group`` has ``shortest`` characters."""
 
     kind: str
     pattern: str
-    fixed: str = ""
     group: int = 0
     shortest: int = 1
 
 
-_NAMES = "(password|passwd|secret|token|api_?key)"
 RULES = (
-    SecretRule("assign", rf"""((?i:{_NAMES[1:-1]}))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", _NAMES, 2, 8),
-    SecretRule("access", "AKIA[A-Z0-9]+", "AKIA", 0, 16),
-    SecretRule("hex", "[0-9a-f]+", "", 0, 32),
-    SecretRule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", "PRIVATE KEY-----"),
-    SecretRule("repository", "gh[pousr]_[A-Za-z0-9]{36,}", "gh(p|o|u|s|r)_"),
-    SecretRule("chat", "xox[abprs]-[A-Za-z0-9-]{10,}", "xox(a|b|p|r|s)-"),
+    SecretRule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    SecretRule("access", "AKIA[A-Z0-9]+", 0, 16),
+    SecretRule("hex", "[0-9a-f]+", 0, 32),
+    SecretRule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("repository", "gh[pousr]_[A-Za-z0-9]{36,}"),
+    SecretRule("chat", "xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
+# A part of an expression that stands for more strings than this counts as unknown.
+MOST_STRINGS = 64
 
 
-def spelled_out(fixed: str) -> list[str]:
-    """All strings that a rule's fixed part stands for."""
-    parts = re.findall(r"\(([^)]*)\)|(.)(\??)", fixed)
-    choices = [
-        [s for x in group.split("|") for s in spelled_out(x)] if group else [one, ""] if optional else [one]
-        for group, one, optional in parts
-    ]
-    return ["".join(x) for x in itertools.product(*choices)]
-
+def fixed_parts(parsed: Iterable[tuple]) -> list[set[str]]:
+    """What a parsed expression surely contains, in order: each part as all strings that may stand there.
 
-def trigram_query(fixed: str) -> list[frozenset[str]]:
-    """Sets of lower-case trigrams; a matching text has all trigrams of one set. No sets: nothing is known."""
-    sets = [frozenset(s[k : k + 3] for k in range(len(s) - 2)) for s in map(str.lower, spelled_out(fixed))]
-    return [] if frozenset() in sets else sorted(set(sets), key=sorted)
+    An empty set parts them where anything may stand, so an expression without one has a single part: all that it matches.
+    """
+    parts = [{""}]
+
+    def add(inner: list[set[str]]) -> None:
+        joined = {a + b for a in parts[-1] for b in inner[0]}
+        parts.extend([set(), *inner] if len(joined) > MOST_STRINGS else inner[1:])
+        if len(joined) <= MOST_STRINGS:
+            parts[-len(inner)] = joined
+
+    for kind, value in parsed:
+        unknown, name = [{""}, set(), {""}], str(kind)
+        if name == "LITERAL":
+            add([{chr(value)}])
+        elif name == "IN":
+            add([{chr(c) for _, c in value}] if all(str(k) == "LITERAL" for k, _ in value) else unknown)
+        elif name == "SUBPATTERN":
+            add(fixed_parts(value[-1]))
+        elif name == "BRANCH":
+            ways = [fixed_parts(way) for way in value[1]]
+            add([set().union(*(way[0] for way in ways))] if all(len(way) == 1 for way in ways) else unknown)
+        elif name in ("MAX_REPEAT", "MIN_REPEAT"):
+            least, most, inner = value[0], value[1], fixed_parts(value[2])
+            if (least, most) == (0, 1) and len(inner) == 1:
+                add([inner[0] | {""}])
+            else:
+                for part in [inner] * (least > 0) + [unknown]:
+                    add(part)
+        elif name != "AT":
+            add(unknown)
+    return parts
+
+
+def trigram_query(pattern: str) -> list[frozenset[str]]:
+    """Sets of lower-case trigrams; a text that matches ``pattern`` has all trigrams of one set. No sets: nothing is known."""
+    try:
+        parts = fixed_parts(regex_parser.parse(pattern))
+    except re.error:  # Spark's expressions know more than Python's
+        return []
+    best = max(parts, key=lambda part: min(map(len, part), default=0))
+    sets = {frozenset(s[k : k + 3] for k in range(len(s) - 2)) for s in map(str.lower, best)}
+    return [] if frozenset() in sets else sorted((s for s in sets if not any(other < s for other in sets)), key=sorted)
 
 
 def trigram_index(texts: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
     """The postings ``trigram``, ``row`` of all trigrams that the queries of ``rules`` name."""
-    wanted = sorted({t for rule in rules for query in trigram_query(rule.fixed) for t in query})
+    wanted = sorted({t for rule in rules for query in trigram_query(rule.pattern) for t in query})
     folded = without(texts, "folded")
     return (
         texts.select("row", F.lower("text").alias(folded))
@@ -72,7 +102,7 @@ def trigram_index(texts: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Da
 def candidates(index: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
     """Texts that may match an indexed rule: ``row`` and ``kinds``, the rules to try."""
     queries = [
-        (rule.kind, k, trigram, len(query)) for rule in rules for k, query in enumerate(trigram_query(rule.fixed)) for trigram in sorted(query)
+        (rule.kind, k, trigram, len(query)) for rule in rules for k, query in enumerate(trigram_query(rule.pattern)) for trigram in sorted(query)
     ]
     asked = index.sparkSession.createDataFrame(queries, "kind string, query int, trigram string, size int")
     return (
@@ -128,7 +158,7 @@ def find_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = RULES) ->
     none = F.expr("CAST(array() AS array<struct<start:int,kind:string,end:int>>)")
     spans = []
     for rule in rules:
-        if trigram_query(rule.fixed):
+        if trigram_query(rule.pattern):
             may_match = F.array_contains(kinds, rule.kind)
         else:
             may_match = F.col("text").rlike(rule.pattern.removesuffix("+") + f"{{{rule.shortest},}}" if rule.pattern.endswith("]+") else rule.pattern)
