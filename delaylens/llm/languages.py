@@ -111,7 +111,7 @@ def learn_languages(labelled: DataFrame, rows_per_language: int = 2_000, grams_p
     filter.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    # One row for each language; their number bounds the filter, too.
+    # One row for each language, of which the filter on the driver holds far more.
     sizes = F.broadcast(labelled.groupBy("lang").agg((F.lit(rows_per_language) / F.count("*")).alias("share")))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     sample = labelled.join(sizes, "lang").where(place < F.col("share")).select("text", "lang")
