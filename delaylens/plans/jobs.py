@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delaylens.operators import breakdowns, cleaning, exploration, joins, quality, reports, sketches
+from delaylens.operators import breakdowns, causes, cleaning, exploration, history, joins, quality, reports, sketches
 from delaylens.session import run_dir
 from delaylens.sources import loading
 from delaylens.sources.tables import read_table
@@ -246,3 +246,20 @@ def clean_shipment_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         cleaning.spelling_changes(table).write.parquet(f"{out}/spellings/{name}")
         cleaning.unified_rows(table, spark.read.parquet(f"{out}/spellings/{name}")).write.parquet(f"{out}/{name}")
     return spark.read.parquet(f"{out}/shipments")
+
+
+def delay_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the delay records that suppliers and routes of open shipments have under a fresh run folder;
+    returns those of delivered shipments."""
+    delivered, pending = _tables(spark, tables_dir, "shipments", "pending_shipments")
+    out = run_dir(spark, "delay_history_features")
+    history.delay_history_features(delivered, pending).write.parquet(f"{out}/pending_shipments")
+    return history.delay_history_features(delivered, delivered)
+
+
+def delay_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return causes.delay_hotspots(*_tables(spark, tables_dir, "shipments", "suppliers", "routes"))
+
+
+def supplier_delays_against_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return causes.supplier_delays_against_expected(*_tables(spark, tables_dir, "shipments"))
