@@ -1,4 +1,4 @@
-"""The three delay classifiers on MLlib, their scoring, cross-validation and comparison.
+"""The three delay classifiers on MLlib, their scoring, cross-validation and comparison, and a model of days late.
 
 Input is a modelling table with the 19 feature columns (see ``features.FEATURES``), a
 ``label`` and the split columns ``is_test`` and ``fold``. Tree models see raw features;
@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +24,12 @@ from delaylens.operators.sampling import class_weights
 
 MODEL_NAMES = ["random_forest", "gradient_boosting", "logistic_regression"]
 TREE_MODELS = {"random_forest", "gradient_boosting"}
+DAYS_LATE = "days_late"
 
 
 @dataclass
 class ModelSettings:
-    """Hyper-parameters of the three classifiers."""
+    """Hyper-parameters of the three classifiers and of the model of days late."""
 
     seed: int = 42
     forest_trees: int = 200
@@ -39,6 +41,8 @@ class ModelSettings:
     logistic_max_iter: int = 500
     logistic_c: float = 1.0
     logistic_tol: float = 1e-10
+    days_late_trees: int = 60
+    days_late_depth: int = 7
     folds: int = 5
     parallel_fits: int = 8
     # A fit uses at most about this many training rows, picked by their content hash.
@@ -79,7 +83,7 @@ def training_rows(train: DataFrame, settings: ModelSettings) -> DataFrame:
 
 
 def fit(name: str, train: DataFrame, settings: ModelSettings):
-    """Fit one classifier on ``train`` (assembled, with ``label``)."""
+    """Fit one classifier on ``train`` (assembled, with ``label``), or the model of its ``delay_days``."""
     s = settings
     if name == "random_forest":
         est = RandomForestClassifier(
@@ -103,6 +107,13 @@ def fit(name: str, train: DataFrame, settings: ModelSettings):
             fitIntercept=True, tol=s.logistic_tol,
         )
         return est.fit(weighted)
+    if name == DAYS_LATE:
+        # A forest's prediction is a mean of training rows: never below 0, and right on average.
+        est = RandomForestRegressor(
+            featuresCol="raw", labelCol="delay_days", predictionCol="expected_delay_days", numTrees=s.days_late_trees,
+            maxDepth=s.days_late_depth, seed=s.seed,
+        )
+        return est.fit(training_rows(train.where("delay_days is not null"), s))
     raise ValueError(f"unknown model {name!r}")
 
 

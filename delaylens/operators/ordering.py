@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def prefix_sums(df: DataFrame, bucket: str, order: list[Column], sums: list[str],
                 keys: list[str] | None = None) -> DataFrame:
     """Add ``<c>_before`` for each column in ``sums``: the total of ``c`` over all rows of
@@ -55,3 +54,18 @@ def next_values(df: DataFrame, bucket: str, order: list[Column], cols: list[str]
     return joined.withColumns(
         {f"next_{c}": F.coalesce(F.col(f"_lead_{c}"), F.col(f"_nb_{c}")) for c in cols}
     ).drop(*[f"_lead_{c}" for c in cols], *[f"_nb_{c}" for c in cols], "_pos_in_bucket")
+
+
+def numbered(df: DataFrame, order: list[Column], name: str, path: str) -> DataFrame:
+    """``df`` with ``name``: 1, 2, 3 and so on in ``order``, which must leave no ties.
+
+    Spark sorts the rows by range and writes them to ``path`` with their place in their partition; the
+    rows of earlier partitions are added on reading. One offset per partition is broadcast.
+    """
+    df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    part, place = F.shiftright("_place", 33), F.col("_place").bitwiseAND((1 << 33) - 1)
+    rows = df.sparkSession.read.parquet(path).withColumn("_part", part)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
+    joined = rows.join(F.broadcast(offsets), "_part")
+    return joined.select((F.col("_offset") + place + 1).alias(name), *df.columns)

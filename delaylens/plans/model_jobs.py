@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaylens.operators import drift, exploration, features, joins, models, risk, sampling, scoring
+from delaylens.operators.ordering import numbered
 from delaylens.plans.modelling import model_run
 from delaylens.session import run_dir
-from delaylens.sources import exports
+from delaylens.sources import exports, loading
 from delaylens.sources.tables import read_table
 
 
@@ -237,3 +238,56 @@ def reroute_pending_shipments(spark: SparkSession, tables_dir: str) -> DataFrame
     return high.join(better, "row", "left").select(
         "shipment_id", "supplier_id", "route_id", "delay_probability", "new_route_id", "new_delay_probability"
     )
+
+
+def calibrate_delay_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout rows and open shipments with the model's delay probability and how often such shipments are late.
+
+    Balanced training overstates the chance of a delay. The calibration is kept with the models."""
+    run = model_run(spark, tables_dir)
+    tested = run.scored_test().select(F.lit(False).alias("is_open"), "shipment_id", "is_delayed", "delay_probability")
+    pending = pending_scores(spark, tables_dir).select(
+        F.lit(True).alias("is_open"), "shipment_id", F.lit(None).cast("int").alias("is_delayed"), "delay_probability"
+    )
+    return run.calibration().transform(tested.unionByName(pending))
+
+
+def pending_holding_cost(spark: SparkSession, tables_dir: str, cost_per_day: int = 50) -> DataFrame:
+    """Open shipments with the days they are expected to be late and the holding cost of these days.
+
+    The predictions of the holdout are written next to its ``delay_days`` under a fresh run folder."""
+    run = model_run(spark, tables_dir)
+    model = run.model(models.DAYS_LATE)
+    tested = model.transform(run.table().where("is_test and delay_days is not null"))
+    tested.select("shipment_id", "delay_days", "expected_delay_days").write.parquet(f"{run_dir(spark, 'pending_holding_cost')}/holdout")
+    rows = scoring.open_features(scoring.join_open_shipments(*_open_star(spark, tables_dir)), run.encoder)
+    return model.transform(models.assemble(rows)).select(
+        "shipment_id", "supplier_id", "route_id", "expected_delay_days",
+        (F.col("expected_delay_days") * cost_per_day).alias("expected_holding_cost"),
+    )
+
+
+def daily_dispatch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accepted open shipments, ranked by the money at risk, with a safer route for those at high risk.
+
+    Writes a fresh run folder: rejected rows with their reasons to ``quarantine``, the ranked list as CSV
+    to ``worklist``. Shipments without a supplier or route can't be scored and come last."""
+    out = run_dir(spark, "daily_dispatch_plan")
+    pending = loading.load_pending_shipments(spark, tables_dir, out).accepted
+    suppliers, routes = (spark.read.parquet(f"{out}/{t}") for t in ("suppliers", "routes"))
+    run = model_run(spark, tables_dir)
+    fitted = run.encoder, run.scaler, run.best_model()
+    joined = scoring.join_open_shipments(pending, suppliers, routes, ("origin_city", "dest_city"))
+    scoring.score_joined(joined, *fitted, tuple(joined.columns)).drop("predicted_delay").write.parquet(f"{out}/scored")
+    scored = spark.read.parquet(f"{out}/scored")
+    high = scored.where("risk_level = 'High'").drop("risk_level").withColumn("row", F.col("shipment_id"))
+    better = scoring.better_routes(high, routes, *fitted).select(F.col("row").alias("shipment_id"), "new_route_id")
+    plan = pending.select("shipment_id", "supplier_id", "route_id", "order_value").join(
+        scored.select("shipment_id", "delay_probability", "risk_level"), "shipment_id", "left"
+    ).join(better, "shipment_id", "left").select(
+        "shipment_id", "supplier_id", "route_id", "order_value", "delay_probability", "risk_level",
+        (F.col("delay_probability") * F.col("order_value").cast("double")).alias("value_at_risk"), "new_route_id",
+    )
+    ranked = numbered(plan, [F.col("value_at_risk").desc_nulls_last(), F.col("shipment_id")], "priority", f"{out}/ranked")
+    exports.export_csv(ranked.orderBy("priority"), f"{out}/worklist")
+    return exports.read_csv_export(spark, f"{out}/worklist", exports.DISPATCH_PLAN_SCHEMA)

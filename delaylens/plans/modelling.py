@@ -20,10 +20,12 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
     RandomForestClassificationModel,
 )
+from pyspark.ml.regression import IsotonicRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens.operators import features, joins, models, sampling
+from delaylens.operators.calibration import fit_calibration
 from delaylens.operators.evaluation import roc_auc
 from delaylens.session import MODEL_TAG_CONF, path_exists, shared_dir
 from delaylens.sources.tables import read_table
@@ -33,6 +35,7 @@ MODEL_CLASSES = {
     "random_forest": RandomForestClassificationModel,
     "gradient_boosting": GBTClassificationModel,
     "logistic_regression": LogisticRegressionModel,
+    models.DAYS_LATE: RandomForestRegressionModel,
 }
 MARKER = "_DELAYLENS_COMPLETE"
 
@@ -145,7 +148,7 @@ class ModelRun:
 
     # --- stage 2: the three fits and their holdout AUC ------------------------------------
     def fit(self, name: str) -> None:
-        """Fit one classifier, unless it has been fitted before."""
+        """Fit one model, unless it has been fitted before."""
         if not _done(self.spark, f"{self.root}/fits/{name}"):
             train = self.table().where(~F.col("is_test"))
             models.fit(name, train, self.settings).write().overwrite().save(f"{self.root}/models/{name}")
@@ -205,6 +208,14 @@ class ModelRun:
         test = self.table().where(F.col("is_test"))
         return models.score(self.model(name), test)
 
+    def calibration(self) -> IsotonicRegressionModel:
+        """The calibration of the best model on the holdout, kept for scoring later shipments."""
+        path = f"{self.root}/calibration"
+        if not _done(self.spark, path):
+            fit_calibration(self.scored_test()).write().overwrite().save(f"{path}/model")
+            _mark(self.spark, path)
+        return _cached(f"{path}/model", IsotonicRegressionModel.load)
+
 
 def model_run(spark: SparkSession, tables_dir: str, settings: models.ModelSettings | None = None) -> ModelRun:
     """The modelling run for ``tables_dir``, reusing artifacts already in the shared folder."""
