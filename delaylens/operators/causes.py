@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylens.operators.cleaning import trimmed
@@ -13,6 +13,10 @@ FLAG_TRAITS = ["weather_risk", "port_congestion", "supplier_issue", "demand_spik
 TRAITS = TEXT_TRAITS + FLAG_TRAITS
 
 
+def _summed(counts: DataFrame, *more: str) -> DataFrame:
+    return counts.groupBy(*TRAITS, *more).agg(F.sum("shipments").alias("shipments"), F.sum("delayed").alias("delayed"))
+
+
 def _trait_counts(shipments: DataFrame, suppliers: DataFrame, routes: DataFrame) -> DataFrame:
     """Joined shipments and delays per set of traits; null where a row lacks a trait."""
     rows = shipments.where("is_delayed is not null").withColumns(
@@ -24,12 +28,9 @@ def _trait_counts(shipments: DataFrame, suppliers: DataFrame, routes: DataFrame)
     return _summed(summed.join(own, "supplier_id"))
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*TRAITS).agg(F.sum("shipments").alias("shipments"), F.sum("delayed").alias("delayed"))
-
-
 def _without_rare_texts(counts: DataFrame, least_percent: int) -> DataFrame:
-    """``counts`` without text traits that too few rows have: no combination with them can be frequent.
+    """``counts`` with the ``total`` of all shipments, and without text traits that too few of them have: no
+    combination with such a trait can be frequent.
 
     At most ``100 / least_percent`` values of each trait remain, so the one row that lists them is small.
     """
@@ -40,7 +41,7 @@ def _without_rare_texts(counts: DataFrame, least_percent: int) -> DataFrame:
         *[F.collect_set(F.when(F.col("trait") == c, F.col("value"))).alias(f"usual_{c}") for c in TEXT_TRAITS]
     )
     kept = {c: F.when(F.array_contains(f"usual_{c}", F.col(c)), F.col(c)) for c in TEXT_TRAITS}
-    return _summed(counts.crossJoin(F.broadcast(usual)).withColumns(kept))
+    return _summed(counts.crossJoin(F.broadcast(total.crossJoin(usual))).withColumns(kept), "total")
 
 
 def delay_hotspots(shipments: DataFrame, suppliers: DataFrame, routes: DataFrame, least_percent: int = 1) -> DataFrame:
@@ -53,24 +54,20 @@ def delay_hotspots(shipments: DataFrame, suppliers: DataFrame, routes: DataFrame
     combinations, so no more than ``25,600 / least_percent`` are frequent, whatever the size of the input.
     """
     counts = _without_rare_texts(_trait_counts(shipments, suppliers, routes), least_percent)
+    none = {c: F.lit(None).cast(counts.schema[c].dataType) for c in TRAITS}
     for traits in (FLAG_TRAITS, TEXT_TRAITS):
         for c in traits:
-            none = F.lit(None).cast(counts.schema[c].dataType)
-            counts = counts.withColumn(c, F.explode(F.when(F.col(c).isNull(), F.array(none)).otherwise(F.array(F.col(c), none))))
-        counts = _summed(counts)
-    everything = F.coalesce(*[F.col(c).cast("string") for c in TRAITS]).isNull()
-    total = counts.where(everything).select(F.col("shipments").alias("total"))
-    frequent = counts.crossJoin(F.broadcast(total)).where(F.col("shipments") * 100 >= F.col("total") * least_percent).drop("total")
-
-    # One row for each trait that can be dropped, to be compared with what is left without it.
-    fewer = F.array(*[
-        F.when(F.col(c).isNotNull(), F.struct(*[(F.lit(None).cast(counts.schema[t].dataType) if t == c else F.col(t)).alias(t) for t in TRAITS]))
-        for c in TRAITS
-    ])
-    tried = frequent.withColumn("left", F.explode(F.filter(fewer, lambda x: x.isNotNull())))
-    wider = frequent.select(F.struct(*TRAITS).alias("wider"), F.col("shipments").alias("n"), F.col("delayed").alias("late"))
+            counts = counts.withColumn(c, F.explode(F.when(F.col(c).isNull(), F.array(none[c])).otherwise(F.array(F.col(c), none[c]))))
+        counts = _summed(counts, "total")
+    frequent = counts.where(F.col("shipments") * 100 >= F.col("total") * least_percent)
+
+    # Each combination meets those with one trait more under its own traits.
+    itself = F.struct(*TRAITS)
+    fewer = [F.when(F.col(c).isNotNull(), F.struct(*[none[t].alias(t) if t == c else F.col(t) for t in TRAITS])) for c in TRAITS]
+    met = frequent.withColumn("place", F.explode(F.array_compact(F.array(itself, *fewer)))).withColumn("wider", F.col("place") == itself)
+    own = lambda c: F.max(F.when(F.col("wider"), F.col(c))).over(Window.partitionBy("place"))
     exact = lambda a, b: F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
-    compared = tried.join(wider, F.col("left").eqNullSafe(F.col("wider")))
+    compared = met.withColumns({"n": own("shipments"), "late": own("delayed")}).where("not wider")
     return compared.groupBy(*TRAITS, "shipments", "delayed").agg(F.min(exact("delayed", "n") > exact("late", "shipments")).alias("higher")).where(
         "higher"
     ).select(*TRAITS, "shipments", "delayed", (100 * F.col("delayed").cast("double") / F.col("shipments")).alias("delay_rate_pct"))
