@@ -89,3 +89,32 @@ def test_unseen_category_gets_the_null_code(spark):
                                 "transport_mode string, tier string, country string, product_category string")
     codes = [r.transport_enc for r in features.apply_encoder(new, encoder).collect()]
     assert codes == [2, 2]
+
+
+def test_feature_matrix_by_hand(spark):
+    rows = [
+        (1, 0.91, "Poland", "Tier-2", 1200, "Sea", "Tools", 20.0, 500.0, 9, 7, 1, 0, 1, 0, "2024-12-30", 1),
+        (2, 0.5, "Kenya", "Tier-1", None, "Air", "Wool", 0.0, 30.0, 3, 5, 0, 1, None, 1, "2023-05-07", 0),
+        (3, 0.5, "Angola", "Tier-0", 1, "A", "A", 1.0, 1.0, 1, 1, 1, 1, 1, 1, "2023-05-07", None),  # no label: not a modelling row
+    ]
+    schema = (
+        "shipment_id long, reliability_score double, country string, tier string, distance_km int, transport_mode string, "
+        "product_category string, weight_kg double, order_value double, expected_days int, avg_days int, weather_risk int, "
+        "port_congestion int, supplier_issue int, demand_spike int, day string, is_delayed int"
+    )
+    table = spark.createDataFrame(rows, schema).withColumn("order_date", F.col("day").cast("date"))
+    got = {r.shipment_id: (r.features, r.label) for r in features.feature_matrix(table).collect()}
+    assert got == {
+        1: ([0.91, 1, 1, 1200, 1, 0, 20, 500, 25, 9, 2, 1, 0, 1, 0, 12, 4, 0, 1], 1),
+        2: ([0.5, 0, 0, 0, 0, 1, 0, 30, 300, 3, -2, 0, 1, 0, 1, 5, 2, 6, 0], 0),
+    }
+
+
+def test_scaler_and_weights_by_hand(spark):
+    low, high = [5.0, *map(float, range(1, 19))], [5.0, *(k + 2.0 * k for k in range(1, 19))]
+    scaler = sampling.standardize(spark.createDataFrame([(low,), (high,)], "features array<double>")).collect()
+    assert [(r.feature, r.position) for r in scaler] == [(f, k) for k, f in enumerate(features.FEATURES)]
+    assert tuple(scaler[0])[2:] == (5.0, 0.0, 1.0)
+    assert [tuple(r)[2:] for r in scaler[1:]] == [pytest.approx((2 * k, k, k)) for k in range(1, 19)]
+    weights = sampling.class_weights(spark.createDataFrame([(0,), (0,), (1,), (0,)], "label int")).collect()
+    assert [tuple(r) for r in weights] == [(0, 3, pytest.approx(4 / 6)), (1, 1, 2.0)]
