@@ -12,6 +12,7 @@ from delaylens.llm.decontamination import allowed_edits, benchmark_matches, with
 from delaylens.llm.mixing import mix_sources
 from delaylens.llm.near_duplicates import near_duplicate_components, without_near_duplicates
 from delaylens.llm.ring_shards import assign_shards
+from delaylens.llm.storage import row_key
 from delaylens.llm.url_filter import UrlRule, judge_urls
 from delaylens.llm.web_archive import archive_folder, as_arrow_uri, read_archive, write_archive
 
@@ -75,12 +76,23 @@ def test_links_between_edited_copies_are_found(spark):
 def test_one_text_of_each_group_stays(docs):
     left = without_near_duplicates(docs, width=3, percent=85)
     assert left.columns == docs.columns
-    components = near_duplicate_components(docs, width=3, percent=85).where("shape is not null")
-    assert left.where("trim(replace(text, '\n', '')) != ''").count() == components.select("component_id").distinct().count()
+    group = {(r.row, r.doc_id): r.component for r in near_duplicate_components(docs, width=3, percent=85).collect()}
+    kept = [(r.row, r.doc_id) for r in left.select(row_key(F.col("doc_id").cast("long"), "text").alias("row"), "doc_id").collect()]
+    assert Counter(group[k] for k in kept if group[k]) == dict.fromkeys(filter(None, group.values()), 1)
+    # Two texts have the id 7, but they are not alike.
+    assert {r.text == "another text" for r in left.where("doc_id = 7").collect()} == {True, False}
     assert left.where("text is null or trim(replace(text, '\n', '')) = ''").count() == 3
     assert without_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_of_many_repeated_rows_stays(spark):
+    """Equal rows, also without ids, leave one row; rows without words all stay."""
+    rows = [(1, "a b c d e f")] * 300 + [(None, "g h i j k l")] * 200 + [(None, None)] * 50 + [(2, "")] * 40 + [(3, "m n o p q r"), (3, "m n o p q  r")]
+    left = without_near_duplicates(spark.createDataFrame(rows, "doc_id int, text string").repartition(7)).collect()
+    counts = Counter((r.doc_id, (r.text or "").replace("  ", " ")) for r in left)
+    assert counts == {(1, "a b c d e f"): 1, (None, "g h i j k l"): 1, (None, ""): 50, (2, ""): 40, (3, "m n o p q r"): 1}
+
+
 def test_shards_hold_equal_counts_without_gaps(docs):
     got = assign_shards(docs, ["doc_id", "text"], shards=5)
     assert got.columns == ["doc_id", "text", "source", "shard", "slot"]
