@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from delaylens.llm.words import chunks, mix
+from delaylens.llm.words import CHUNK_BYTES, chunks, mix
 
 UNKNOWN = "und"
 GRAM_BYTES = (3, 4)
@@ -57,6 +57,22 @@ def gram_hashes(data: np.ndarray, text_at: np.ndarray, sizes: tuple[int, ...] =
     return mix(np.concatenate(hashes)), np.concatenate(owners)
 
 
+def word_pieces(data: np.ndarray, text_at: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut a text of more than ``size`` bytes between words; shorter texts stay together.
+
+    Neighbours share the byte between them, so each run of bytes that ``gram_hashes`` takes lies in one piece.
+    """
+    if len(text_at) != 2 or len(data) <= size:
+        yield data, text_at
+        return
+    breaks, first = np.flatnonzero(_BREAK[_LOWER[data]]), 0
+    while first < len(data) - 1:
+        after = np.searchsorted(breaks, first + size)
+        last = int(breaks[after]) if after < len(breaks) else len(data) - 1
+        yield data[first : last + 1], np.array([0, last + 1 - first])
+        first = last
+
+
 @dataclass
 class LanguageFilter:
     """A Bloom filter table whose slots hold one bit for each language."""
@@ -77,14 +93,17 @@ class LanguageFilter:
 
     def shares(self, data: np.ndarray, text_at: np.ndarray) -> np.ndarray:
         """Of each text's n-grams, the share that each language contains, without chance finds."""
-        hashes, text = gram_hashes(data, text_at)
-        found = np.full((len(self.slots), len(hashes)), np.uint64(0xFFFFFFFFFFFFFFFF))
-        for at in _slots(hashes):
-            found &= self.slots[:, at]
         n = len(text_at) - 1
-        total = np.maximum(np.bincount(text, minlength=n), 1)
-        hits = [np.bincount(text, (found[k // WORD] >> np.uint64(k % WORD)) & np.uint64(1), n) for k in range(len(self.names))]
-        found_share = np.reshape(hits, (len(self.names), n)).T / total[:, None]
+        total, hits = np.zeros(n), np.zeros((n, len(self.names)))
+        for piece, at_piece in word_pieces(data, text_at):
+            hashes, text = gram_hashes(piece, at_piece)
+            found = np.full((len(self.slots), len(hashes)), np.uint64(0xFFFFFFFFFFFFFFFF))
+            for at in _slots(hashes):
+                found &= self.slots[:, at]
+            total += np.bincount(text, minlength=n)
+            for k in range(len(self.names)):
+                hits[:, k] += np.bincount(text, (found[k // WORD] >> np.uint64(k % WORD)) & np.uint64(1), n)
+        found_share = hits / np.maximum(total, 1)[:, None]
         return np.clip((found_share - self.chance) / (1 - self.chance), 0, 1)
 
 
@@ -97,8 +116,8 @@ def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for _, data, text_at in chunks(texts):
-                grams, counts = np.unique(gram_hashes(data, text_at)[0], return_counts=True)
+            for piece in (piece for _, data, text_at in chunks(texts) for piece in word_pieces(data, text_at)):
+                grams, counts = np.unique(gram_hashes(*piece)[0], return_counts=True)
                 columns = [pa.array([lang] * len(grams)), pa.array(grams.view(np.int64)), pa.array(counts)]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
 

@@ -31,7 +31,8 @@ _DIGIT[48:58] = True
 
 def _per_text(chunk: Words, marked: np.ndarray) -> np.ndarray:
     """How many bytes of each text are marked."""
-    total = np.concatenate(([0], np.cumsum(marked)))
+    total = np.zeros(len(marked) + 1, np.int32)  # an Arrow string has less than 2 GB
+    np.cumsum(marked, out=total[1:])
     return total[chunk.text_at[1:]] - total[chunk.text_at[:-1]]
 
 
@@ -47,7 +48,7 @@ def _repeats(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return any_more, again
 
 
-def _line_counts(chunk: Words, byte_sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _line_counts(chunk: Words) -> tuple[np.ndarray, np.ndarray]:
     """Lines with a word, and those equal to an earlier one, of each text."""
     breaks = np.flatnonzero(chunk.data == 10)
     starts = np.unique(np.concatenate((chunk.text_at[:-1], breaks + 1)))
@@ -56,15 +57,14 @@ def _line_counts(chunk: Words, byte_sums: np.ndarray) -> tuple[np.ndarray, np.nd
     filled = np.searchsorted(chunk.start, ends) > np.searchsorted(chunk.start, starts)
     starts, ends = starts[filled], ends[filled]
     text = np.searchsorted(chunk.text_at, starts, "right") - 1
-    _, again = _repeats(chunk.span_hashes(byte_sums, starts, ends), text)
+    _, again = _repeats(chunk.span_hashes(starts, ends, lower=False), text)
     return np.bincount(text, minlength=chunk.n_texts), np.bincount(text, again, chunk.n_texts).astype(np.int64)
 
 
 def text_counts(chunk: Words) -> np.ndarray:
     """The COUNTS of every text of a chunk, one row each."""
     n_words = np.diff(chunk.word_at)
-    sums = chunk.byte_sums(lower=False)
-    words = chunk.span_hashes(sums, chunk.start, chunk.end)
+    words = chunk.span_hashes(chunk.start, chunk.end, lower=False)
     owner = np.repeat(np.arange(chunk.n_texts), n_words)
     runs, at = windows(words, chunk.word_at, 3)
     sizes = np.diff(at) * (n_words >= 3)
@@ -79,8 +79,8 @@ def text_counts(chunk: Words) -> np.ndarray:
     in_word = np.zeros(len(chunk.data) + 1, np.int8)
     in_word[chunk.start] += 1
     np.subtract.at(in_word, chunk.end, 1)
-    letters = (np.cumsum(in_word[:-1]) > 0) & ((chunk.data & 0xC0) != 0x80)
-    n_lines, n_dup = _line_counts(chunk, sums)
+    letters = (np.cumsum(in_word[:-1], dtype=np.int8) > 0) & ((chunk.data & 0xC0) != 0x80)
+    n_lines, n_dup = _line_counts(chunk)
     by_word = lambda marked: np.bincount(owner, marked, chunk.n_texts).astype(np.int64)
     columns = [
         n_words, _per_text(chunk, letters), _per_text(chunk, _SYMBOL[chunk.data]), n_dup, by_word(covered[: len(words)]), n_lines,
@@ -104,7 +104,7 @@ def _counted(column: pa.Array) -> np.ndarray:
 def learn_quality(documents: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> FlatTrees:
     """Fit trees on about ``most_rows`` rows of ``documents`` that have a non-null ``quality`` in ``labels``.
 
-    Only the statistics of these rows reach the driver. They are picked by a hash of doc_id.
+    Only the texts of these rows are counted, and only their statistics reach the driver. They are picked by a hash of doc_id.
     """
     labels = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     share = min(1.0, most_rows / max(1, labels.count()))
@@ -112,11 +112,13 @@ def learn_quality(documents: DataFrame, labels: DataFrame, most_rows: int = 20_0
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, _counted(batch["text"]).T)], ["doc_id", *COUNTS])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["quality"], *map(pa.array, _counted(batch["text"]).T)], ["doc_id", "quality", *COUNTS])
 
-    schema = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)
-    counted = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(count, schema)
-    rows = counted.join(sample, "doc_id").orderBy("doc_id", *COUNTS).toPandas()
+    schema = StructType([StructField("doc_id", LongType()), sample.schema["quality"], *(StructField(c, LongType()) for c in COUNTS)])
+    # The sample holds about most_rows small rows, however many labels there are.
+    sample = F.broadcast(sample.withColumn("doc_id", F.col("doc_id").cast("long")))
+    sampled = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(sample, "doc_id")
+    rows = sampled.mapInArrow(count, schema).orderBy("doc_id", *COUNTS).toPandas()
     return fit_trees(_features(rows[COUNTS].to_numpy(np.int64)), rows["quality"].to_numpy(float), list(FEATURES.values()))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from delaylens.llm.languages import gram_hashes
+from delaylens.llm.languages import gram_hashes, word_pieces
 from delaylens.llm.words import chunks
 
 GRAM_BYTES = (3, 5, 7)
@@ -35,9 +35,11 @@ WEIGHT_BASE = 20.0
 
 def subword_bags(data: np.ndarray, text_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-gram buckets of all texts, one text after the other, and where each text's begin."""
-    hashes, text = gram_hashes(data, text_at, GRAM_BYTES)
-    pairs = np.sort((text << BUCKET_BITS) | (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64))
-    pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])] if len(pairs) else pairs
+    pairs = np.zeros(0, np.int64)
+    for piece in word_pieces(data, text_at):
+        hashes, text = gram_hashes(*piece, GRAM_BYTES)
+        pairs = np.sort(np.append(pairs, (text << BUCKET_BITS) | (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)))
+        pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])] if len(pairs) else pairs
     return pairs & ((1 << BUCKET_BITS) - 1), np.searchsorted(pairs >> BUCKET_BITS, np.arange(len(text_at)))
 
 

@@ -64,20 +64,34 @@ class Words:
     def n_texts(self) -> int:
         return len(self.text_at) - 1
 
-    def byte_sums(self, lower: bool) -> np.ndarray:
-        """Running sums from which ``span_hashes`` takes the hash of any run of bytes."""
-        code = _BYTE_CODE[_LOWER] if lower else _BYTE_CODE
-        total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(code[self.data] * _power(_BASE, len(self.data))[: len(self.data)], out=total[1:])
-        return total
-
-    def span_hashes(self, byte_sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of the bytes from each ``start`` to its ``end``; equal bytes have equal hashes."""
-        return mix((byte_sums[end] - byte_sums[start]) * _power(_BASE_INVERSE, len(self.data) + 1)[start])
+    def span_hashes(self, start: np.ndarray, end: np.ndarray, lower: bool, size: int = CHUNK_BYTES) -> np.ndarray:
+        """A 64-bit hash of the bytes from each ``start`` to its ``end``; equal bytes have equal hashes.
+
+        Spans are in order and don't overlap. With ``lower``, A-Z count as a-z. A long text is hashed in pieces of up to
+        ``size`` bytes, as the running sums take many times the memory of the text.
+        """
+        code, out, first = _BYTE_CODE[_LOWER] if lower else _BYTE_CODE, np.zeros(len(start), np.uint64), 0
+        while first < len(start):
+            at = start[first]
+            to = int(np.searchsorted(end, at + size, "right"))
+            if to <= first:  # one span that is longer than a piece
+                total = 0
+                for piece in range(at, end[first], size):
+                    data = code[self.data[piece : min(piece + size, end[first])]]
+                    total += int((data * _power(_BASE, len(data))[: len(data)]).sum()) * pow(_BASE, int(piece - at), 1 << 64)
+                out[first] = mix(np.array([total % (1 << 64)], np.uint64))[0]
+                first += 1
+                continue
+            data, here, there = self.data[at : end[to - 1]], start[first:to] - at, end[first:to] - at
+            total = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(code[data] * _power(_BASE, len(data))[: len(data)], out=total[1:])
+            out[first:to] = mix((total[there] - total[here]) * _power(_BASE_INVERSE, len(data) + 1)[here])
+            first = to
+        return out
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, where A-Z count as a-z."""
-        return self.span_hashes(self.byte_sums(lower=True), self.start, self.end)
+        return self.span_hashes(self.start, self.end, lower=True)
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
