@@ -34,9 +34,9 @@ from delaylens.llm.words import mix, split_words, windows
 VALUES_PER_HALF = 2
 MISSED = 1e-4
 
-# Shingles are counted in about this many texts, and so many of the most common ones are put last in the order.
-COUNTED_TEXTS = 50_000
-MOST_COMMON = 1_000_000
+# The shingles of all texts are counted in this many counters, by hash. Tasks add up their counters in parts of this size.
+COUNTERS = 1 << 22
+COUNTERS_PER_PART = 1 << 12
 PARITY_WORDS = 8
 # Hash buckets in which the shingles of a text are counted, up to 255.
 BUCKETS = 256
@@ -78,19 +78,12 @@ def _half_keys(sets: list[np.ndarray], halves: int) -> np.ndarray:
     return out
 
 
-def _first_shingles(sets: list[np.ndarray], percent: int, common: np.ndarray, counts: np.ndarray) -> pa.ListArray:
-    """Of each set, as many shingles as it takes to share one with every similar set: by count, then by hash.
-
-    ``common`` holds the sorted hashes of common shingles and ``counts`` how common they are.
-    """
+def _first_shingles(sets: list[np.ndarray], percent: int, counts: np.ndarray) -> pa.ListArray:
+    """Of each set, as many shingles as it takes to share one with every similar set: by their counter in ``counts``, then by hash."""
     sizes = np.array([len(s) for s in sets], np.int64)
     shingles = np.concatenate([np.zeros(0, np.uint64), *sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
-    count = np.zeros(len(shingles), np.int64)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-        count = np.where(common[at] == shingles, counts[at], 0)
-    shingles = shingles[np.argsort((owner << 32) + count, kind="stable")]
+    shingles = shingles[np.argsort((owner << 32) + counts[_counters(shingles)], kind="stable")]
     wanted = np.where(sizes > 0, sizes * (100 - percent) // 100 + 1, 0)
     place = np.arange(len(shingles)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     ends = np.concatenate(([0], np.cumsum(wanted))).astype(np.int32)
@@ -116,25 +109,36 @@ def _bucket_counts(shingles: np.ndarray) -> bytes:
     return np.minimum(np.bincount((mix(shingles, 2) % np.uint64(BUCKETS)).astype(int), minlength=BUCKETS), 255).astype(np.uint8).tobytes()
 
 
-def _common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes and counts of the most common shingles, counted in a sample. They only order the shingles."""
+def _counters(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles, 3) % np.uint64(COUNTERS)).astype(np.int64)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
+    """How many of all ``texts`` have the shingles of each counter. Unlike shingles may share one: counts only order them."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for sets in _shingle_sets(batch["text"], width):
-                found, counts = np.unique(np.concatenate(sets), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["shingle", "n"])
+                np.add.at(counts, _counters(np.concatenate([np.zeros(0, np.uint64), *sets])), np.uint32(1))
+        parts = counts.reshape(-1, COUNTERS_PER_PART)
+        used = np.flatnonzero(parts.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([parts[k].tobytes() for k in used], pa.binary())], ["part", "counts"])
+
+    def add(part: pa.Table) -> pa.Table:
+        total = np.zeros(COUNTERS_PER_PART, np.int64)
+        for counts in part["counts"]:
+            total += np.frombuffer(counts.as_buffer(), np.uint32)
+        return pa.table({"part": part["part"][:1], "counts": pa.array([np.minimum(total, 2**31 - 1).astype(np.int32).tobytes()], pa.binary())})
 
-    share = min(1.0, COUNTED_TEXTS / max(1, texts.count()))
-    sample = texts.where(F.pmod("row", F.lit(1 << 30)) < int(share * (1 << 30))).select("text")
-    counts = sample.mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
-    table = counts.orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toArrow()
-    shingles = table["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(shingles)
-    return shingles[order], table["n"].to_numpy()[order]
+    schema = "part long, counts binary"
+    out = np.zeros((COUNTERS // COUNTERS_PER_PART, COUNTERS_PER_PART), np.int32)
+    for row in texts.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).toArrow().to_pylist():
+        out[row["part"]] = np.frombuffer(row["counts"], np.int32)
+    return out.ravel()
 
 
-def _sketch(width: int, halves: int, percent: int, common: Broadcast[tuple[np.ndarray, np.ndarray]]):
+def _sketch(width: int, halves: int, percent: int, counts: Broadcast[np.ndarray]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
@@ -149,7 +153,7 @@ def _sketch(width: int, halves: int, percent: int, common: Broadcast[tuple[np.nd
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([_shape(s) for s in sets], pa.binary()),
                         pa.ListArray.from_arrays(np.arange(0, keys.size + 1, 2 * halves, dtype=np.int32), keys.ravel()),
-                        _first_shingles(sets, percent, *common.value),
+                        _first_shingles(sets, percent, counts.value),
                         pa.ListArray.from_arrays(np.arange(0, parities.size + 1, PARITY_WORDS, dtype=np.int32), parities.ravel()),
                         pa.array([_bucket_counts(s) for s in sets], pa.binary()),
                     ],
@@ -261,8 +265,8 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("row", row_key("doc_id", "text"))
     halves = half_keys_needed(percent / 100)
-    common = documents.sparkSession.sparkContext.broadcast(_common_shingles(texts, width))
-    sketches = saved(texts.mapInArrow(_sketch(width, halves, percent, common), _SKETCH), "near_duplicates")
+    counts = documents.sparkSession.sparkContext.broadcast(_shingle_counts(texts, width))
+    sketches = saved(texts.mapInArrow(_sketch(width, halves, percent, counts), _SKETCH), "near_duplicates")
     shapes = saved(
         sketches.where("shape is not null")
         .groupBy("shape")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from delaylens.llm.decontamination import allowed_edits, benchmark_matches, without_benchmark_items
 from delaylens.llm.mixing import mix_sources
-from delaylens.llm.near_duplicates import near_duplicate_components, without_near_duplicates
+from delaylens.llm.near_duplicates import _shingle_counts, near_duplicate_components, without_near_duplicates
 from delaylens.llm.ring_shards import assign_shards
 from delaylens.llm.storage import row_key
 from delaylens.llm.url_filter import UrlRule, judge_urls
@@ -213,3 +213,9 @@ def test_long_texts_of_one_kind_are_told_apart(spark):
     linked = lambda a, b: 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
     assert [linked(0, k) for k in (1, 2, 3)] == [False, False, True]
     assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 1, 2: 2, 3: 0}
+
+
+def test_shingles_are_counted_in_all_texts(spark):
+    texts = spark.range(60_000).selectExpr("concat('word', id % 6) AS text")
+    counts = _shingle_counts(texts, 1)
+    assert counts[counts > 0].tolist() == [10_000] * 6
