@@ -65,6 +65,20 @@ def test_fits_take_a_bounded_sample(spark, run):
     assert bounded.exceptAll(train).count() == 0
 
 
+def test_larger_tables_get_larger_tasks_before_they_get_more(spark):
+    rows = spark.range(1000).selectExpr("id AS _h1", "id AS _h2")
+    tasks = lambda **sizes: models.training_rows(rows, models.ModelSettings(**sizes)).rdd.getNumPartitions()
+    assert tasks(rows_per_task=100) == 10
+    assert tasks(rows_per_task=10) == 48
+    assert tasks(rows_per_task=1, rows_per_large_task=10) == 100
+
+
+def test_forest_is_fitted_in_small_parts_with_all_its_trees(run):
+    trees = [part.getNumTrees for part in run.model("random_forest").stages]
+    assert sum(trees) == run.settings.forest_trees
+    assert max(trees) <= run.settings.trees_per_part
+
+
 def test_importances_sum_to_one(spark, small_dir, run):
     imp = model_jobs.feature_importance(spark, small_dir).collect()
     if run.best_name() == "logistic_regression":
