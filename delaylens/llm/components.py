@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylens.llm.storage import saved
+from delaylens.llm.storage import discard, saved
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -45,4 +45,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == seen or not state[0]:
             return edges.select("node", F.col("low").alias("component"))
         seen = state
-        edges = saved(_small_star(_large_star(edges)), "components")
+        earlier, edges = edges, saved(_small_star(_large_star(edges)), "components")
+        discard(earlier)

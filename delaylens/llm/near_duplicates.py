@@ -267,6 +267,7 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     halves = half_keys_needed(percent / 100)
     counts = documents.sparkSession.sparkContext.broadcast(_shingle_counts(texts, width))
     sketches = saved(texts.mapInArrow(_sketch(width, halves, percent, counts), _SKETCH), "near_duplicates")
+    counts.destroy()
     shapes = saved(
         sketches.where("shape is not null")
         .groupBy("shape")
@@ -300,6 +301,7 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
         .agg(F.min("turn").alias("turn")),
         "near_duplicates",
     )
+    discard(cells)
     members = pairs.select(F.explode(F.array("a", "b")).alias("shape")).distinct()
     wanted = saved(shapes.join(members, "shape", "left_semi").select("row", "shape"), "near_duplicates")
     sets = saved(
@@ -313,7 +315,7 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
         pairs.where("turn = 1").join(a, "a", "left").join(b, "b", "left").where("coalesce(of_a, a) != coalesce(of_b, b)")
     )
     joined = connected_components(links.unionByName(_similar(open_pairs.select("a", "b"), sets, percent)))
-    discard(cells, pairs, wanted, sets, links)
+    discard(pairs, wanted, sets, links)
 
     pairs = saved(_open_pairs(shapes, joined, percent), "near_duplicates")
     members = pairs.select(F.explode(F.array("a", "b")).alias("shape")).distinct()
